@@ -13,7 +13,7 @@ from leaguelens.functions.timeutil import (
     to_utc,
     zone_offset_minutes,
 )
-from leaguelens.functions.text import casefold, first_capture, html_unescape, int_valued
+from leaguelens.functions.text import casefold, first_capture, html_unescape, int_valued, let
 
 __all__ = [
     "LOCAL_ZONE",
@@ -25,6 +25,7 @@ __all__ = [
     "html_unescape",
     "int_valued",
     "iso_text",
+    "let",
     "minutes_since_epoch",
     "seconds_between",
     "shift_zone",

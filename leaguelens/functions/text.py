@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import html.entities
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``, which may use it many times.
+
+    Catalyst substitutes column aliases into every place they are used, so an
+    expensive expression (a JSON parse of a large body, a regex over a page)
+    referenced several times would run several times.  A lambda variable is
+    bound once, which keeps it to one evaluation.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def casefold(c: Column) -> Column:
     """Case folding for comparing player names.
 
@@ -53,8 +65,6 @@ def html_unescape(c: Column) -> Column:
     pieces are joined again.  Unknown names are kept as written.
     """
     named = _named_entities()
-    parts = F.split(c, _ENTITY, -1)
-    refs = F.regexp_extract_all(c, F.lit(_ENTITY), F.lit(1))
 
     def decode(ref: Column) -> Column:
         is_hex = ref.startswith("#x") | ref.startswith("#X")
@@ -67,11 +77,14 @@ def html_unescape(c: Column) -> Column:
             .otherwise(F.coalesce(F.element_at(named, ref), F.concat(F.lit("&"), ref, F.lit(";"))))
         )
 
-    decoded = F.concat(F.transform(refs, decode), F.array(F.lit("")))
-    return F.when(
-        c.isNotNull(),
-        F.array_join(F.zip_with(parts, decoded, lambda p, d: F.concat(p, d)), ""),
-    )
+    def unescape(text: Column) -> Column:
+        parts = F.split(text, _ENTITY, -1)
+        refs = F.regexp_extract_all(text, F.lit(_ENTITY), F.lit(1))
+        decoded = F.concat(F.transform(refs, decode), F.array(F.lit("")))
+        joined = F.array_join(F.zip_with(parts, decoded, lambda p, d: F.concat(p, d)), "")
+        return F.when(text.isNotNull(), F.when(text.contains("&"), joined).otherwise(text))
+
+    return let(c, unescape)
 
 
 def int_valued(text: Column, type_name: str = "int") -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.operators import games as G
 from leaguelens.operators import repair as R
+from leaguelens.operators import roster as Ro
 from leaguelens.operators import standings as S
 from leaguelens.session import configure
+from leaguelens.sources import payloads as P
 from leaguelens.sources.tables import LeagueTables
 
 
@@ -186,3 +188,49 @@ def repaired_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def standings_overview_repaired(spark: SparkSession, folder: str) -> DataFrame:
     return S.standings_overview(repaired_snapshots(spark, folder))
+
+
+# Landed payloads -------------------------------------------------------------
+
+def decode_divisions(spark: SparkSession, folder: str) -> DataFrame:
+    return P.decode_divisions(_tables(spark, folder).division_payloads)
+
+
+def decode_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return P.decode_standings(_tables(spark, folder).standings_pages)
+
+
+def decode_games(spark: SparkSession, folder: str) -> DataFrame:
+    return P.decode_games(_tables(spark, folder).game_archives)
+
+
+def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return P.payload_rejects(t.division_payloads, t.standings_pages, t.game_archives)
+
+
+def opening_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return P.opening_tags(decode_games(spark, folder))
+
+
+def roster(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return Ro.roster(t.division, P.decode_divisions(t.division_payloads))
+
+
+def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return Ro.archive_manifest(roster(spark, folder), t.division)
+
+
+def assign_games(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return Ro.assign_games(P.decode_games(t.game_archives), roster(spark, folder), t.division)
+
+
+def late_archive_games(spark: SparkSession, folder: str) -> DataFrame:
+    return Ro.late_archive_games(decode_games(spark, folder))
+
+
+def roster_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Ro.roster_case_conflicts(_tables(spark, folder).division)
