@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.operators import games as G
+from leaguelens.operators import quality as Q
 from leaguelens.operators import repair as R
 from leaguelens.operators import roster as Ro
 from leaguelens.operators import standings as S
@@ -234,3 +235,49 @@ def late_archive_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return Ro.roster_case_conflicts(_tables(spark, folder).division)
+
+
+# Data quality ----------------------------------------------------------------
+
+def check_division_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.relation_checks(_tables(spark, folder).division_stats, Q.DIVISION_STATS_CHECKS)
+
+
+def check_division(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.relation_checks(_tables(spark, folder).division, Q.DIVISION_CHECKS)
+
+
+def check_games(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.relation_checks(_tables(spark, folder).games, Q.GAMES_CHECKS)
+
+
+def check_standings_overview(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return Q.relation_checks(standings_overview(spark, folder), Q.OVERVIEW_CHECKS, t.division)
+
+
+def check_player_games(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.relation_checks(player_games(spark, folder), Q.PLAYER_GAMES_CHECKS)
+
+
+def check_win_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return Q.relation_checks(win_streaks(spark, folder), Q.WIN_STREAK_CHECKS, t.division)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All declared checks over the base tables and the derived relations."""
+    t = _tables(spark, folder)
+    return (
+        Q.run_checks(t.division_stats, Q.DIVISION_STATS_CHECKS)
+        .unionByName(Q.run_checks(t.division, Q.DIVISION_CHECKS))
+        .unionByName(Q.run_checks(t.games, Q.GAMES_CHECKS))
+        .unionByName(Q.run_checks(standings_overview(spark, folder), Q.OVERVIEW_CHECKS, t.division))
+        .unionByName(Q.run_checks(player_games(spark, folder), Q.PLAYER_GAMES_CHECKS))
+        .unionByName(Q.run_checks(win_streaks(spark, folder), Q.WIN_STREAK_CHECKS, t.division))
+    )
+
+
+def orphan_division_refs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return Q.orphan_division_refs(t.division_stats, t.games, t.division)

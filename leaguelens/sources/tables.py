@@ -150,3 +150,14 @@ class LeagueStore:
 
     def path(self, name: str) -> str:
         return self._appended_path(name)
+
+    def quarantine(self, rejects: DataFrame) -> None:
+        """Keep undecodable payload rows (``kind, url, fetched_at``) for inspection."""
+        rejects.write.mode("append").parquet(f"{self.root}/payload_rejects.parquet")
+
+    def rejects(self) -> DataFrame:
+        p = f"{self.root}/payload_rejects.parquet"
+        schema = "kind string, url string, fetched_at timestamp_ntz"
+        if not path_exists(self.spark, p):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(p)
