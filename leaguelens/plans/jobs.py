@@ -17,6 +17,7 @@ from leaguelens.plans import export as X
 from leaguelens.plans import load as L
 from leaguelens.session import configure, new_work_dir
 from leaguelens.sources.tables import LeagueStore, LeagueTables
+from leaguelens.streaming import jobs as SJ
 
 
 def _store(spark: SparkSession, folder: str, purpose: str) -> tuple[LeagueStore, LeagueTables]:
@@ -103,3 +104,48 @@ def load_opening_seed(spark: SparkSession, folder: str) -> DataFrame:
     seed = spark.read.schema("code string, name string").parquet(path)
     seed.createOrReplaceTempView("opening")
     return seed
+
+
+# Streams ---------------------------------------------------------------------
+# Each job runs its stream once over every file that has landed (an
+# ``availableNow`` trigger) and returns what the stream wrote.
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_standings(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _store(spark, folder, "stream-standings")
+    _run(SJ.stream_standings(spark, f"{folder}/standings_pages.parquet", store, f"{store.root}/_checkpoints/standings"))
+    return store.read_appended("division_stats").select("ts", "division", "username", "trophy", "ranking")
+
+
+def stream_games(spark: SparkSession, folder: str) -> DataFrame:
+    store, t = _store(spark, folder, "stream-games")
+    _run(SJ.stream_games(
+        spark, f"{folder}/game_archives.parquet", store, t.division_payloads, f"{store.root}/_checkpoints/games"
+    ))
+    return store.read_appended("games")
+
+
+def stream_division_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _store(spark, folder, "stream-divisions")
+    _run(SJ.stream_division_upserts(
+        spark, f"{folder}/division_payloads.parquet", store, f"{store.root}/_checkpoints/divisions"
+    ))
+    return store.read("division")
+
+
+def stream_extract(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _store(spark, folder, "stream-extract")
+    path = f"{store.root}/standings_extract.csv"
+    _run(SJ.stream_extract(spark, f"{folder}/standings_pages.parquet", store, path, f"{store.root}/_checkpoints/extract"))
+    return X.read_extract(spark, path)
+
+
+def stream_poll_counts(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _store(spark, folder, "stream-poll-counts")
+    _run(SJ.stream_poll_counts(spark, f"{folder}/standings_pages.parquet", store, f"{store.root}/_checkpoints/poll-counts"))
+    return store.read_state("poll_counts")

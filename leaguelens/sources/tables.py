@@ -77,6 +77,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it does not exist."""
     fs, p = _fs(spark, path)
@@ -151,6 +156,42 @@ class LeagueStore:
     def path(self, name: str) -> str:
         return self._appended_path(name)
 
+    # Bookkeeping tables that only the store's writers read.
+    STATE_SCHEMAS = {
+        "division_winners": (
+            "id string, level string, description string, start_time timestamp_ntz, "
+            "end_time timestamp_ntz, is_active boolean, fetched_at timestamp_ntz, body string"
+        ),
+        "poll_counts": (
+            "division string, window_start timestamp_ntz, n_pages bigint, n_decoded bigint, n_entries bigint"
+        ),
+    }
+
+    def read_state(self, name: str) -> DataFrame:
+        schema = self.STATE_SCHEMAS[name]
+        versions = self._versions(name)
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.versions/v{versions[-1]:06d}")
+
+    def replace_state(self, name: str, df: DataFrame, version: int | None = None) -> None:
+        """Write a new version of a bookkeeping table; a given ``version`` makes replays no-ops."""
+        versions = self._versions(name)
+        if version is not None and version in versions:
+            return
+        n = version if version is not None else ((versions[-1] + 1) if versions else 1)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}.versions/v{n:06d}")
+
+    def has_state_version(self, name: str, version: int) -> bool:
+        return version in self._versions(name)
+
+    def read_appended(self, name: str) -> DataFrame:
+        """Only the rows appended to ``name`` in this store, without the seed rows."""
+        p = self._appended_path(name)
+        if not path_exists(self.spark, p):
+            return self.spark.createDataFrame([], schemas.TABLES[name])
+        return read_table(self.spark, p, name)
+
     def quarantine(self, rejects: DataFrame) -> None:
         """Keep undecodable payload rows (``kind, url, fetched_at``) for inspection."""
         rejects.write.mode("append").parquet(f"{self.root}/payload_rejects.parquet")
