@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html.entities
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +21,50 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+@cache
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    """Unicode full case folding as Python's ``str.casefold`` defines it.
+
+    Returns the characters that fold to one other character (as two aligned
+    strings for ``translate``) and those that fold to several characters.
+    """
+    src, dst, multi = [], [], {}
+    for cp in range(0x110000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        folded = ch.casefold()
+        if folded == ch:
+            continue
+        if len(folded) == 1:
+            src.append(ch)
+            dst.append(folded)
+        else:
+            multi[ch] = folded
+    return "".join(src), "".join(dst), multi
+
+
 def casefold(c: Column) -> Column:
-    """Case folding for comparing player names.
+    """Full Unicode case folding, equal to Python's ``str.casefold``, on the JVM.
 
-    ``lower(upper(s))`` folds like Unicode full case folding for ASCII, Latin,
-    Greek and Cyrillic names, including ``ß`` to ``ss``; it stays on the JVM.
+    One ``translate`` applies every one-to-one fold; the few characters that
+    fold to several (such as ``ß`` to ``ss``) are expanded only in the rare
+    strings that contain them.
     """
-    return F.lower(F.upper(c))
+    src, dst, multi = _fold_tables()
+    folded = F.translate(c, src, dst)
+    cls = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in multi) + "]"
+    names = sorted(multi)
+    table = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(multi[n]) for n in names]))
+
+    def expand(text: Column) -> Column:
+        parts = F.split(text, cls, -1)
+        hits = F.regexp_extract_all(text, F.lit("(" + cls + ")"), F.lit(1))
+        mapped = F.concat(F.transform(hits, lambda h: F.element_at(table, h)), F.array(F.lit("")))
+        joined = F.array_join(F.zip_with(parts, mapped, lambda p, d: F.concat(p, d)), "")
+        return F.when(text.rlike(cls), joined).otherwise(text)
+
+    return let(folded, expand)
 
 
 def first_capture(c: Column, pattern: str, group: int = 1) -> Column:
