@@ -80,6 +80,10 @@ def first_capture(c: Column, pattern: str, group: int = 1) -> Column:
 _ENTITY = r"&(#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{0,31});"
 
 
+# Frequent references in attribute values, decoded by plain replacement (never '&amp;').
+_COMMON_REFS = [("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">")]
+
+
 def _named_entities() -> Column:
     """Map from entity name to its text, from the HTML5 table in Python's standard library."""
     names = sorted(k[:-1] for k in html.entities.html5 if k.endswith(";"))
@@ -115,14 +119,19 @@ def html_unescape(c: Column) -> Column:
             .otherwise(F.coalesce(F.element_at(named, ref), F.concat(F.lit("&"), ref, F.lit(";"))))
         )
 
-    def unescape(text: Column) -> Column:
+    def general(text: Column) -> Column:
         parts = F.split(text, _ENTITY, -1)
         refs = F.regexp_extract_all(text, F.lit(_ENTITY), F.lit(1))
         decoded = F.concat(F.transform(refs, decode), F.array(F.lit("")))
         joined = F.array_join(F.zip_with(parts, decoded, lambda p, d: F.concat(p, d)), "")
-        return F.when(text.isNotNull(), F.when(text.contains("&"), joined).otherwise(text))
-
-    return let(c, unescape)
+        return F.when(text.contains("&"), joined).otherwise(text)
+
+    # The most frequent references are replaced directly first.  None of them
+    # yields '&', so no new reference can appear and no reference is decoded twice.
+    common = c
+    for ref, ch in _COMMON_REFS:
+        common = F.replace(common, F.lit(ref), F.lit(ch))
+    return let(common, general)
 
 
 def int_valued(text: Column, type_name: str = "int") -> Column:

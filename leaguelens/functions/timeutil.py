@@ -51,10 +51,8 @@ def to_utc(c: Column, zone: str = LOCAL_ZONE) -> Column:
 
 
 def floor_to_minute(c: Column) -> Column:
-    """Drop seconds and fractions of a timestamp_ntz."""
-    return F.make_timestamp_ntz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0)
-    )
+    """Drop seconds and fractions of a timestamp_ntz (times from 1970 on)."""
+    return F.timestamp_add("MINUTE", F.timestamp_diff("MINUTE", epoch(), c), epoch())
 
 
 def minutes_since_epoch(c: Column) -> Column:

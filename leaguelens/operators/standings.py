@@ -74,6 +74,17 @@ def active_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_Z
     return keyed_snapshots(stats, divisions, zone).select(*SNAPSHOT_COLUMNS)
 
 
+def poll_times(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Distinct snapshot times (``division, ts``, local) of active divisions, from the raw polls.
+
+    Collapsing repeats within a minute never removes a minute, so these are the
+    distinct times of ``active_snapshots``; a partially aggregated distinct
+    gets them without shuffling the player rows.
+    """
+    raw = keep_active(stats.select("division", "ts"), divisions)
+    return raw.select("division", to_local(floor_to_minute(F.col("ts")), zone).alias("ts")).distinct()
+
+
 def _with_key(snapshots: DataFrame) -> DataFrame:
     if "_m" in snapshots.columns:
         return snapshots
@@ -122,10 +133,26 @@ def latest_poll(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("division").agg(F.max("ts").alias("_latest"))
 
 
-def standings_overview_all(snapshots: DataFrame) -> DataFrame:
-    """The overview for every snapshot row: flag, deltas, downtime and its rolling sums."""
+def latest_active_poll(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """``latest_poll`` of the active snapshots, straight from the raw polls.
+
+    Flooring to the minute is monotonic and collapsing repeats keeps every
+    minute, so the latest snapshot time is the floored latest raw poll.  This
+    is a partially aggregated max, with no window or sort over the rows.
+    """
+    raw = keep_active(stats.select("division", "ts"), divisions)
+    latest = raw.groupBy("division").agg(F.max("ts").alias("_raw"))
+    return latest.select("division", to_local(floor_to_minute(F.col("_raw")), zone).alias("_latest"))
+
+
+def standings_overview_all(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """The overview for every snapshot row: flag, deltas, downtime and its rolling sums.
+
+    ``latest`` (``division, _latest``) may be given when it is cheaper to get
+    than from the snapshots themselves.
+    """
     s = overview_windows(snapshots)
-    s = s.join(latest_poll(snapshots), "division", "inner")
+    s = s.join(latest if latest is not None else latest_poll(snapshots), "division", "inner")
     s = s.withColumn("is_most_recent", F.when(F.col("ts") == F.col("_latest"), 1).otherwise(0).cast("int"))
     return s.select(*OVERVIEW_COLUMNS)
 
@@ -139,9 +166,11 @@ def rank_filter(overview: DataFrame, top_n: int = 20, watchlist: Iterable[str] =
     return overview.filter(cond)
 
 
-def standings_overview(snapshots: DataFrame, top_n: int = 20, watchlist: Iterable[str] = ()) -> DataFrame:
+def standings_overview(
+    snapshots: DataFrame, top_n: int = 20, watchlist: Iterable[str] = (), latest: DataFrame | None = None
+) -> DataFrame:
     """The dashboard overview: all values computed per player, then the rank filter."""
-    return rank_filter(standings_overview_all(snapshots), top_n, watchlist)
+    return rank_filter(standings_overview_all(snapshots, latest), top_n, watchlist)
 
 
 def current_leaders(overview: DataFrame) -> DataFrame:
@@ -149,13 +178,13 @@ def current_leaders(overview: DataFrame) -> DataFrame:
     return overview.filter(F.col("is_most_recent") == 1)
 
 
-def rank_movement(snapshots: DataFrame) -> DataFrame:
+def rank_movement(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Places gained in the last hour by each player of a division's latest poll.
 
     Only the rows of the latest poll and of the poll exactly an hour before are
     joined, both found by joining the small per-division latest time.
     """
-    latest = latest_poll(snapshots)
+    latest = latest if latest is not None else latest_poll(snapshots)
     now = snapshots.join(latest, "division").filter(F.col("ts") == F.col("_latest"))
     hour_ago = (
         snapshots.join(latest, "division")
@@ -236,9 +265,12 @@ def daily_score_gain(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def division_poll_bounds(snapshots: DataFrame) -> DataFrame:
-    """First and last snapshot time and distinct snapshot times per division."""
-    polls = snapshots.groupBy("division", "ts").agg(F.count(F.lit(1)).alias("_rows"))
+def division_poll_bounds(polls: DataFrame) -> DataFrame:
+    """First and last snapshot time and distinct snapshot times per division.
+
+    ``polls`` holds snapshot times (``division, ts``); repeats are counted once.
+    """
+    polls = polls.select("division", "ts").distinct()
     return polls.groupBy("division").agg(
         F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"), F.count(F.lit(1)).alias("n_polls"),
     )
@@ -309,9 +341,11 @@ def stale_active_divisions(divisions: DataFrame, stats: DataFrame) -> DataFrame:
     return d.select("id", "end_time", F.timestamp_diff("HOUR", F.col("end_time"), data_end).cast("bigint").alias("hours_over"))
 
 
-def approx_trophy_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_trophy_quantiles(
+    snapshots: DataFrame, accuracy: int = 10000, latest: DataFrame | None = None
+) -> DataFrame:
     """Median and upper trophy quantiles of each division's latest poll, approximately."""
-    latest = latest_poll(snapshots)
+    latest = latest if latest is not None else latest_poll(snapshots)
     last = snapshots.join(latest, "division").filter(F.col("ts") == F.col("_latest"))
     q = last.groupBy("division").agg(
         F.max("ts").alias("ts"),

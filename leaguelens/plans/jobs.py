@@ -48,8 +48,7 @@ def load_league_data(spark: SparkSession, folder: str) -> DataFrame:
 def repair_standings_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missed polls of active divisions and append the new rows to the polls table."""
     store, _ = _store(spark, folder, "repair")
-    snaps = S.active_snapshots(store.read("division_stats"), store.read("division"))
-    rows = R.fill_gaps(snaps)
+    rows = R.fill_gaps_from_polls(store.read("division_stats"), store.read("division"))
     return L.append_polls(store, rows).select(*R.REPAIR_COLUMNS)
 
 

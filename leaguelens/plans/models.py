@@ -32,12 +32,14 @@ def active_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def standings_overview(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return S.standings_overview(S.keyed_snapshots(t.division_stats, t.division))
+    latest = S.latest_active_poll(t.division_stats, t.division)
+    return S.standings_overview(S.keyed_snapshots(t.division_stats, t.division), latest=latest)
 
 
 def standings_overview_all(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return S.standings_overview_all(S.keyed_snapshots(t.division_stats, t.division))
+    latest = S.latest_active_poll(t.division_stats, t.division)
+    return S.standings_overview_all(S.keyed_snapshots(t.division_stats, t.division), latest)
 
 
 def current_leaders(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,8 @@ def current_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
-    return S.rank_movement(active_snapshots(spark, folder))
+    t = _tables(spark, folder)
+    return S.rank_movement(active_snapshots(spark, folder), S.latest_active_poll(t.division_stats, t.division))
 
 
 def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +74,8 @@ def daily_score_gain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def division_poll_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return S.division_poll_bounds(active_snapshots(spark, folder))
+    t = _tables(spark, folder)
+    return S.division_poll_bounds(S.poll_times(t.division_stats, t.division))
 
 
 def downtime_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +97,9 @@ def stale_active_divisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_trophy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return S.approx_trophy_quantiles(active_snapshots(spark, folder))
+    t = _tables(spark, folder)
+    latest = S.latest_active_poll(t.division_stats, t.division)
+    return S.approx_trophy_quantiles(active_snapshots(spark, folder), latest=latest)
 
 
 def approx_daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,20 +181,25 @@ def score_per_game(spark: SparkSession, folder: str) -> DataFrame:
 # Gap repair ----------------------------------------------------------------
 
 def missing_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return R.missing_polls(active_snapshots(spark, folder))
+    t = _tables(spark, folder)
+    return R.missing_slots(R.runs_between_polls(S.poll_times(t.division_stats, t.division)))
 
 
 def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return R.fill_gaps(active_snapshots(spark, folder))
+    t = _tables(spark, folder)
+    return R.fill_gaps_from_polls(t.division_stats, t.division)
 
 
 def repaired_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    snaps = active_snapshots(spark, folder)
-    return R.repaired_snapshots(snaps, R.fill_gaps(snaps))
+    t = _tables(spark, folder)
+    return R.repaired_snapshots(active_snapshots(spark, folder), R.fill_gaps_from_polls(t.division_stats, t.division))
 
 
 def standings_overview_repaired(spark: SparkSession, folder: str) -> DataFrame:
-    return S.standings_overview(repaired_snapshots(spark, folder))
+    """The overview over repaired snapshots; repairs only fill slots between real polls,
+    so each division's latest time is that of its real polls."""
+    t = _tables(spark, folder)
+    return S.standings_overview(repaired_snapshots(spark, folder), latest=S.latest_active_poll(t.division_stats, t.division))
 
 
 # Landed payloads -------------------------------------------------------------

@@ -177,9 +177,19 @@ def _standing_parts(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_d", let(env, decode))
 
 
-def decode_standings(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages reduced to ``url, fetched_at, _d`` (decoding flag and entries), without the body.
+
+    Jobs that need both the rows and the rejects checkpoint this, so each page
+    is parsed once.
+    """
+    return _standing_parts(pages).select("url", "fetched_at", "_d")
+
+
+def decode_standings(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per standings entry of each decodable page; a page landed twice counts twice."""
-    p = _standing_parts(pages).select(
+    parsed = parsed if parsed is not None else _standing_parts(pages)
+    p = parsed.select(
         "url", "fetched_at",
         F.explode(F.when(F.col("_d.ok"), F.col("_d.entries"))).alias("_e"),
     )
@@ -193,9 +203,10 @@ def decode_standings(pages: DataFrame) -> DataFrame:
     )
 
 
-def standings_rejects(pages: DataFrame) -> DataFrame:
+def standings_rejects(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Pages without the element, with an attribute that is not JSON, or with a bad entry."""
-    return _standing_parts(pages).filter(~F.col("_d.ok")).select(
+    parsed = parsed if parsed is not None else _standing_parts(pages)
+    return parsed.filter(~F.col("_d.ok")).select(
         F.lit("standings").alias("kind"), "url", "fetched_at"
     )
 
@@ -275,9 +286,15 @@ def _archive_parts(archives: DataFrame) -> DataFrame:
     return archives.withColumn("_d", let(_parsed(F.col("body"), _ARCHIVE), decode))
 
 
-def decode_games(archives: DataFrame) -> DataFrame:
+def parsed_archives(archives: DataFrame) -> DataFrame:
+    """Archives reduced to ``url, fetched_at, _d`` (decoding flag and games), without the body."""
+    return _archive_parts(archives).select("url", "fetched_at", "_d")
+
+
+def decode_games(archives: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per archived game of each decodable archive, repeats kept."""
-    p = _archive_parts(archives).select(
+    parsed = parsed if parsed is not None else _archive_parts(archives)
+    p = parsed.select(
         "url", "fetched_at", F.explode(F.when(F.col("_d.ok"), F.col("_d.games"))).alias("_g")
     )
     g = F.col("_g")
@@ -301,9 +318,10 @@ def decode_games(archives: DataFrame) -> DataFrame:
     )
 
 
-def archive_rejects(archives: DataFrame) -> DataFrame:
+def archive_rejects(archives: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Archives that are not JSON or hold a game without id, end time or integer ratings."""
-    return _archive_parts(archives).filter(~F.col("_d.ok")).select(
+    parsed = parsed if parsed is not None else _archive_parts(archives)
+    return parsed.filter(~F.col("_d.ok")).select(
         F.lit("games").alias("kind"), "url", "fetched_at"
     )
 
