@@ -21,6 +21,7 @@ from leaguelens.functions import (
     minutes_since_epoch,
     to_local,
 )
+from leaguelens.operators.skew import HOT_GROUP_ROWS, null_safe_join, split_hot
 
 SNAPSHOT_COLUMNS = ["ts", "division", "username", "ranking", "trophy"]
 OVERVIEW_COLUMNS = SNAPSHOT_COLUMNS + [
@@ -45,20 +46,23 @@ def keep_active(df: DataFrame, divisions: DataFrame, column: str = "division") -
     return df.join(active, F.col(column) == F.col("_active_id"), "left_semi")
 
 
-def keyed_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Active snapshots plus ``_m``, the whole UTC minute of the poll, as a sort key.
-
-    Rows of one ``(division, username)`` and minute collapse to the one with the
-    latest raw ``ts``, then the larger ``id``.  The sort this needs, by
-    ``(_m, ts, id)`` within the player, also serves every later window ordered by ``_m``.
-    """
+def _active_polls(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Raw polls of active divisions with ``_minute`` (UTC, floored) and its number ``_m``."""
     s = keep_active(
         stats.select("id", "ts", "division", "username", "trophy", "ranking"), divisions
     )
     s = s.withColumn("_minute", floor_to_minute(F.col("ts")))
-    s = s.withColumn("_m", minutes_since_epoch(F.col("_minute")))
+    return s.withColumn("_m", minutes_since_epoch(F.col("_minute")))
+
+
+def _latest_in_minute(polls: DataFrame, zone: str) -> DataFrame:
+    """One row per ``(division, username, minute)``: the latest raw poll, then the larger id.
+
+    The sort this needs, by ``(_m, ts, id)`` within the player, also serves every
+    later window ordered by ``_m``.
+    """
     w = Window.partitionBy("division", "username").orderBy("_m", "ts", "id")
-    s = s.withColumn("_next_m", F.lead("_m").over(w))
+    s = polls.withColumn("_next_m", F.lead("_m").over(w))
     s = s.filter(F.col("_next_m").isNull() | (F.col("_next_m") != F.col("_m")))
     return s.select(
         to_local(F.col("_minute"), zone).alias("ts"),
@@ -66,12 +70,40 @@ def keyed_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZO
     )
 
 
-def active_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def _latest_in_minute_grouped(polls: DataFrame, zone: str) -> DataFrame:
+    """As ``_latest_in_minute``, as an aggregation by minute, which spreads one player over tasks."""
+    g = polls.groupBy("division", "username", "_m").agg(
+        F.max_by(F.struct("trophy", "ranking", "_minute"), F.struct("ts", "id")).alias("_v")
+    )
+    return g.select(
+        to_local(F.col("_v._minute"), zone).alias("ts"),
+        "division", "username", F.col("_v.ranking").alias("ranking"), F.col("_v.trophy").alias("trophy"), "_m",
+    )
+
+
+def keyed_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Active snapshots plus ``_m``, the whole UTC minute of the poll, as a sort key.
+
+    Rows of one ``(division, username)`` and minute collapse to the one with the
+    latest raw ``ts``, then the larger ``id``.
+    """
+    return _latest_in_minute(_active_polls(stats, divisions), zone)
+
+
+def active_snapshots(
+    stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE, hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
     """Standings polls of active divisions, floored to the minute, in local time.
 
     One sample per ``(division, username, minute)``: the latest raw poll.
+    Players with more than ``hot_group_rows`` polls are collapsed by an
+    aggregation over minutes instead of a window over the player.
     """
-    return keyed_snapshots(stats, divisions, zone).select(*SNAPSHOT_COLUMNS)
+    polls = _active_polls(stats, divisions)
+    if hot_group_rows is None:
+        return _latest_in_minute(polls, zone).select(*SNAPSHOT_COLUMNS)
+    normal, hot = split_hot(polls, ["division", "username"], hot_group_rows)
+    return _latest_in_minute(normal, zone).unionByName(_latest_in_minute_grouped(hot, zone)).select(*SNAPSHOT_COLUMNS)
 
 
 def poll_times(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -128,6 +160,95 @@ def overview_windows(snapshots: DataFrame) -> DataFrame:
     return s.drop("_t5", "_t15", "_t60", "_t1d", "_t2d", "_cum")
 
 
+# Width in minutes of the time chunks that split one hot player; the longest
+# exact-offset lookup (2 days) then reaches back at most one chunk.
+CHUNK_MINUTES = 2 * 24 * 60
+
+
+def _chunked_overview_windows(snapshots: DataFrame) -> DataFrame:
+    """``overview_windows`` for hot players, spread over tasks by time chunk.
+
+    Each row also goes to the next chunk as a halo row, so the exact-offset
+    lookups of a chunk see the previous two days.  Row numbers and running
+    downtime sums are chunk-local sums plus the totals of earlier chunks, and
+    the 289- and 577-row sums read the running sum that many rows back with a
+    join on the row number.
+    """
+    keys = ["division", "username"]
+    s = _with_key(snapshots).withColumn("_chunk", F.floor(F.col("_m") / CHUNK_MINUTES))
+    halo = s.withColumns({"_chunk": F.col("_chunk") + 1, "_own": F.lit(False)})
+    both = s.withColumn("_own", F.lit(True)).unionByName(halo)
+    w = Window.partitionBy("division", "username", "_chunk").orderBy("_m")
+
+    def ago(minutes: int) -> Column:
+        return F.max("trophy").over(w.rangeBetween(-minutes, -minutes))
+
+    both = both.withColumns({
+        "_t5": ago(5), "_t15": ago(15), "_t60": ago(60),
+        "_t1d": ago(24 * 60), "_t2d": ago(2 * 24 * 60),
+    })
+    own = both.filter(F.col("_own"))
+    trophy = F.col("trophy")
+    own = own.withColumns({
+        "downtime": F.when((F.col("_t5") == trophy) & (F.col("_t15") == trophy), F.lit(5))
+        .otherwise(F.lit(0)).cast("int"),
+        "delta_60min": (trophy - F.col("_t60")).cast("int"),
+        "delta_1d": (trophy - F.col("_t1d")).cast("int"),
+        "delta_2d": (trophy - F.col("_t2d")).cast("int"),
+    })
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = own.withColumns({"_local_n": F.count(F.lit(1)).over(running), "_local_cum": F.sum("downtime").over(running)})
+    totals = own.groupBy("division", "username", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("downtime").alias("_dt")
+    )
+    before = Window.partitionBy("division", "username").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "division", "username", "_chunk",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base_n"),
+        F.coalesce(F.sum("_dt").over(before), F.lit(0)).alias("_base_dt"),
+    )
+    own = null_safe_join(own, totals, keys + ["_chunk"])
+    own = own.withColumns({
+        "_rn": F.col("_base_n") + F.col("_local_n"),
+        "_cum": F.col("_base_dt") + F.col("_local_cum"),
+    })
+    cum = own.select("division", "username", "_rn", "_cum")
+    for lag_rows, name in ((POLLS_PER_DAY + 1, "downtime_1d"), (2 * POLLS_PER_DAY + 1, "downtime_2d")):
+        back = cum.select(
+            "division", "username", (F.col("_rn") + lag_rows).alias("_rn"), F.col("_cum").alias(f"_back_{name}")
+        )
+        own = null_safe_join(own, back, keys + ["_rn"], "left")
+        own = own.withColumn(name, (F.col("_cum") - F.coalesce(F.col(f"_back_{name}"), F.lit(0))).cast("bigint"))
+    return own.select(
+        "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
+        "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
+    )
+
+
+def overview_from_polls(
+    stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE, hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
+    """``standings_overview_all`` straight from raw polls, splitting hot players.
+
+    Ordinary players take one shuffle and one sort shared by every window; the
+    rows of players above ``hot_group_rows`` polls are collapsed by minute and
+    processed in time chunks, so no single player lands in one task.
+    """
+    polls = _active_polls(stats, divisions)
+    latest = latest_active_poll(stats, divisions, zone)
+    if hot_group_rows is None:
+        windows = overview_windows(_latest_in_minute(polls, zone))
+    else:
+        normal, hot = split_hot(polls, ["division", "username"], hot_group_rows)
+        windows = overview_windows(_latest_in_minute(normal, zone)).select(
+            "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
+            "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
+        ).unionByName(_chunked_overview_windows(_latest_in_minute_grouped(hot, zone)))
+    s = windows.join(latest, "division", "inner")
+    s = s.withColumn("is_most_recent", F.when(F.col("ts") == F.col("_latest"), 1).otherwise(0).cast("int"))
+    return s.select(*OVERVIEW_COLUMNS)
+
+
 def latest_poll(snapshots: DataFrame) -> DataFrame:
     """Latest snapshot time of each division over all its players (``division, _latest``)."""
     return snapshots.groupBy("division").agg(F.max("ts").alias("_latest"))

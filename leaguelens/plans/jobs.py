@@ -77,7 +77,7 @@ def export_standings_extract(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     t = LeagueTables(spark, folder)
     path = new_work_dir(spark, "extract") + "/standings_extract.csv"
-    overview = S.standings_overview(S.keyed_snapshots(t.division_stats, t.division))
+    overview = S.rank_filter(S.overview_from_polls(t.division_stats, t.division))
     X.write_extract(X.standings_extract(overview), path)
     return X.read_extract(spark, path)
 

@@ -32,14 +32,12 @@ def active_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def standings_overview(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    latest = S.latest_active_poll(t.division_stats, t.division)
-    return S.standings_overview(S.keyed_snapshots(t.division_stats, t.division), latest=latest)
+    return S.rank_filter(S.overview_from_polls(t.division_stats, t.division))
 
 
 def standings_overview_all(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    latest = S.latest_active_poll(t.division_stats, t.division)
-    return S.standings_overview_all(S.keyed_snapshots(t.division_stats, t.division), latest)
+    return S.overview_from_polls(t.division_stats, t.division)
 
 
 def current_leaders(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,8 +76,8 @@ def stream_extract(
     """
     def handle(batch: DataFrame, _epoch: int) -> None:
         L.load_standings(store, batch)
-        snaps = S.keyed_snapshots(store.read("division_stats"), store.read("division"))
-        X.write_extract(X.standings_extract(S.standings_overview(snaps)), extract_path)
+        overview = S.rank_filter(S.overview_from_polls(store.read("division_stats"), store.read("division")))
+        X.write_extract(X.standings_extract(overview), extract_path)
 
     return _start(payload_stream(spark, pages_path, max_files_per_trigger), handle, checkpoint, once, interval)
 
