@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions import LOCAL_ZONE, casefold, seconds_between, to_local
+from leaguelens.operators.skew import (
+    HOT_GROUP_ROWS,
+    broadcast_if_small,
+    chunked_previous,
+    chunked_running_sum,
+    split_hot,
+)
 from leaguelens.operators.standings import keep_active
 
 PLAYER_GAME_COLUMNS = [
@@ -27,12 +34,11 @@ MAX_GAP_SECONDS = 20 * 60
 def opening_lookup(openings: DataFrame) -> DataFrame:
     """Code to short name, one row per code.
 
-    The lookup is a fixed-size reference table (one row per opening code), so it
-    is broadcast; keeping one name per code guarantees a join never multiplies rows.
+    The lookup is a small reference table (one row per opening code); it is
+    broadcast after a row-count check.  Keeping one name per code guarantees a
+    join never multiplies rows.
     """
-    return F.broadcast(
-        openings.groupBy("code").agg(F.min("name").alias("opening_short"))
-    )
+    return broadcast_if_small(openings.groupBy("code").agg(F.min("name").alias("opening_short")))
 
 
 def player_games(
@@ -74,18 +80,41 @@ def _player_window() -> Window:
     return Window.partitionBy("username", "division")
 
 
-def _numbered_runs(pg: DataFrame) -> DataFrame:
+PLAYER_KEYS = ["username", "division"]
+
+
+def _day(c: str = "end_time") -> Column:
+    return F.to_date(F.col(c))
+
+
+def _non_win() -> Column:
+    return F.when(F.col("user_result") != F.lit("win"), F.lit(1))
+
+
+def _numbered_runs(pg: DataFrame, hot_group_rows: int | None) -> DataFrame:
     """Run number per game: non-wins at or before its end time; NULL before the first.
 
     The default frame of an ordered window includes ties, so games ending at
-    the same time share a number.
+    the same time share a number.  Players above ``hot_group_rows`` games are
+    numbered per day plus the counts of earlier days.
     """
     w = _player_window().orderBy("end_time")
-    non_win = F.when(F.col("user_result") != F.lit("win"), F.lit(1))
-    return pg.withColumn("_run", F.sum(non_win).over(w))
+    if hot_group_rows is None:
+        return pg.withColumn("_run", F.sum(_non_win()).over(w))
+    normal, hot = split_hot(pg, PLAYER_KEYS, hot_group_rows)
+    if hot is None:
+        return pg.withColumn("_run", F.sum(_non_win()).over(w))
+    hot = chunked_running_sum(
+        hot.withColumn("_day", _day()), PLAYER_KEYS, "_day", ["end_time"], _non_win(), "_count", ties_share=True
+    )
+    hot = hot.withColumn("_run", F.when(F.col("_count") > 0, F.col("_count"))).drop("_day", "_count")
+    return normal.withColumn("_run", F.sum(_non_win()).over(w)).unionByName(hot)
 
 
-def win_streaks(player_games_df: DataFrame, divisions: DataFrame, wins_only: bool = False) -> DataFrame:
+def win_streaks(
+    player_games_df: DataFrame, divisions: DataFrame, wins_only: bool = False,
+    hot_group_rows: int | None = HOT_GROUP_ROWS,
+) -> DataFrame:
     """Runs of games per player in active divisions, longer than one row.
 
     By default a run is opened by a non-win and counts it, so ``streak`` is the
@@ -93,7 +122,7 @@ def win_streaks(player_games_df: DataFrame, divisions: DataFrame, wins_only: boo
     needs at least two.
     """
     pg = keep_active(player_games_df.select("username", "division", "end_time", "user_result"), divisions)
-    runs = _numbered_runs(pg)
+    runs = _numbered_runs(pg, hot_group_rows)
     if wins_only:
         runs = runs.filter(F.col("user_result") == F.lit("win"))
     g = runs.groupBy("username", "division", "_run").agg(
@@ -112,26 +141,47 @@ def longest_win_streaks(streaks: DataFrame) -> DataFrame:
     )
 
 
-def game_durations(player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+def _with_previous_end(pg: DataFrame, hot_group_rows: int | None) -> DataFrame:
+    """``_prev_end``: end time of the player's previous game in the division (by end time, then id)."""
+    w = _player_window().orderBy("end_time", "id")
+    if hot_group_rows is None:
+        return pg.withColumn("_prev_end", F.lag("end_time").over(w))
+    normal, hot = split_hot(pg, PLAYER_KEYS, hot_group_rows)
+    if hot is None:
+        return pg.withColumn("_prev_end", F.lag("end_time").over(w))
+    hot = chunked_previous(hot.withColumn("_day", _day()), PLAYER_KEYS, "_day", ["end_time", "id"], "end_time", "_prev_end")
+    return normal.withColumn("_prev_end", F.lag("end_time").over(w)).unionByName(hot.drop("_day"))
+
+
+def game_durations(
+    player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS, hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
     """Seconds since the player's previous game in the division ended.
 
     NULL for the first game and after a break longer than ``max_gap_seconds``.
     Ties in end time are ordered by game id.
     """
-    w = _player_window().orderBy("end_time", "id")
-    gap = seconds_between(F.lag("end_time").over(w), F.col("end_time"))
-    out = player_games_df.withColumn("_gap", gap)
-    out = out.withColumn("duration", F.when(F.col("_gap") <= F.lit(float(max_gap_seconds)), F.col("_gap")))
+    out = _with_previous_end(player_games_df, hot_group_rows)
+    gap = seconds_between(F.col("_prev_end"), F.col("end_time"))
+    out = out.withColumn("duration", F.when(gap <= F.lit(float(max_gap_seconds)), gap))
     return out.select(*PLAYER_GAME_COLUMNS, "duration")
 
 
-def game_sessions(player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+def game_sessions(
+    player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS, hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
     """Playing sessions: games at most ``max_gap_seconds`` apart belong together."""
-    w = _player_window().orderBy("end_time", "id")
-    gap = seconds_between(F.lag("end_time").over(w), F.col("end_time"))
     s = player_games_df.select("username", "division", "end_time", "id", "user_result")
+    s = _with_previous_end(s, hot_group_rows)
+    gap = seconds_between(F.col("_prev_end"), F.col("end_time"))
     s = s.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(float(max_gap_seconds))), 1).otherwise(0))
-    s = s.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    order = ["end_time", "id"]
+    w = _player_window().orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    normal, hot = (s, None) if hot_group_rows is None else split_hot(s, PLAYER_KEYS, hot_group_rows)
+    s = normal.withColumn("_session", F.sum("_new").over(w))
+    if hot is not None:
+        hot = chunked_running_sum(hot.withColumn("_day", _day()), PLAYER_KEYS, "_day", order, F.col("_new"), "_session")
+        s = s.unionByName(hot.drop("_day"))
     return s.groupBy("username", "division", "_session").agg(
         F.min("end_time").alias("session_start"),
         F.max("end_time").alias("session_end"),
@@ -211,7 +261,7 @@ def side_mismatch_games(games: DataFrame) -> DataFrame:
 def unknown_opening_codes(games: DataFrame, openings: DataFrame) -> DataFrame:
     """Opening codes of standard games missing from the lookup, with their game counts."""
     g = games.filter((F.col("rules") == F.lit("chess")) & F.col("opening_code").isNotNull())
-    known = F.broadcast(openings.select(F.col("code")).distinct())
+    known = broadcast_if_small(openings.select(F.col("code")).distinct())
     missing = g.join(known, g.opening_code == known.code, "left_anti")
     return missing.groupBy("opening_code").agg(F.count(F.lit(1)).alias("n_games"))
 

@@ -12,13 +12,28 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows above which one group is split across tasks instead of sorted in one.
 HOT_GROUP_ROWS = 2_000_000
 
 
+# Rows up to which a lookup table is broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for big
+    tables, which then join by shuffle.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def hot_groups(df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS) -> DataFrame:
     """Key values with more than ``threshold`` rows (NULL is a value).
 
@@ -32,9 +47,20 @@ def _match(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys])
 
 
-def split_hot(df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
-    """``(normal, hot)``: the rows of ordinary groups and the rows of hot groups."""
+def split_hot(
+    df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """``(normal, hot)``: the rows of ordinary groups and the rows of hot groups.
+
+    Whether any group is hot is decided before planning the rest, with one
+    counting pass over the key columns; without hot groups ``hot`` is None and
+    ``normal`` is ``df`` itself, so the ordinary plan carries no extra stages.
+    The (small) set of hot keys is checkpointed so both sides reuse it.
+    """
     hot = hot_groups(df, keys, threshold)
+    if hot.isEmpty():
+        return df, None
+    hot = hot.checkpoint()
     return df.join(hot, _match(keys), "left_anti"), df.join(hot, _match(keys), "left_semi")
 
 
@@ -42,3 +68,42 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     """Join on ``keys`` treating NULL as a value; the right side's key columns are dropped."""
     renamed = right.select(*[F.col(c).alias(f"_hot_{c}") if c in keys else F.col(c) for c in right.columns])
     return left.join(renamed, _match(keys), how).drop(*[f"_hot_{k}" for k in keys])
+
+
+def chunked_running_sum(
+    df: DataFrame, keys: list[str], chunk: str, order: list[str], value: Column, out: str, ties_share: bool = False
+) -> DataFrame:
+    """Running sum of ``value`` per ``keys`` in ``order``, split by the ordered ``chunk`` column.
+
+    Each chunk sums locally; the totals of earlier chunks (one row per chunk)
+    are added with a join.  ``chunk`` must never decrease along ``order``.
+    With ``ties_share`` rows equal in ``order`` get the same sum, as in a
+    default window frame; ties then must fall in one chunk.
+    """
+    w = Window.partitionBy(*keys, chunk).orderBy(*order)
+    frame = w if ties_share else w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.coalesce(value, F.lit(0))
+    df = df.withColumns({"_v": v}).withColumn("_local", F.sum("_v").over(frame))
+    totals = df.groupBy(*keys, chunk).agg(F.sum("_v").alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, chunk, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    df = null_safe_join(df, totals, keys + [chunk])
+    return df.withColumn(out, F.col("_base") + F.col("_local")).drop("_v", "_local", "_base")
+
+
+def chunked_previous(
+    df: DataFrame, keys: list[str], chunk: str, order: list[str], value: str, out: str
+) -> DataFrame:
+    """``value`` of the previous row per ``keys`` in ``order``, split by the ordered ``chunk`` column.
+
+    The first row of a chunk takes the last value of the nearest earlier chunk,
+    found over one row per chunk.
+    """
+    w = Window.partitionBy(*keys, chunk).orderBy(*order)
+    df = df.withColumns({"_prev_local": F.lag(value).over(w), "_pos": F.row_number().over(w)})
+    lasts = df.groupBy(*keys, chunk).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    prior = Window.partitionBy(*keys).orderBy(chunk)
+    lasts = lasts.select(*keys, chunk, F.lag("_last").over(prior).alias("_prev_chunk"))
+    df = null_safe_join(df, lasts, keys + [chunk])
+    prev = F.when(F.col("_pos") == 1, F.col("_prev_chunk")).otherwise(F.col("_prev_local"))
+    return df.withColumn(out, prev).drop("_prev_local", "_pos", "_prev_chunk")

@@ -46,7 +46,7 @@ def keep_active(df: DataFrame, divisions: DataFrame, column: str = "division") -
     return df.join(active, F.col(column) == F.col("_active_id"), "left_semi")
 
 
-def _active_polls(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+def active_polls(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     """Raw polls of active divisions with ``_minute`` (UTC, floored) and its number ``_m``."""
     s = keep_active(
         stats.select("id", "ts", "division", "username", "trophy", "ranking"), divisions
@@ -70,7 +70,7 @@ def _latest_in_minute(polls: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def _latest_in_minute_grouped(polls: DataFrame, zone: str) -> DataFrame:
+def latest_in_minute_grouped(polls: DataFrame, zone: str) -> DataFrame:
     """As ``_latest_in_minute``, as an aggregation by minute, which spreads one player over tasks."""
     g = polls.groupBy("division", "username", "_m").agg(
         F.max_by(F.struct("trophy", "ranking", "_minute"), F.struct("ts", "id")).alias("_v")
@@ -87,7 +87,7 @@ def keyed_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZO
     Rows of one ``(division, username)`` and minute collapse to the one with the
     latest raw ``ts``, then the larger ``id``.
     """
-    return _latest_in_minute(_active_polls(stats, divisions), zone)
+    return _latest_in_minute(active_polls(stats, divisions), zone)
 
 
 def active_snapshots(
@@ -99,11 +99,14 @@ def active_snapshots(
     Players with more than ``hot_group_rows`` polls are collapsed by an
     aggregation over minutes instead of a window over the player.
     """
-    polls = _active_polls(stats, divisions)
+    polls = active_polls(stats, divisions)
     if hot_group_rows is None:
         return _latest_in_minute(polls, zone).select(*SNAPSHOT_COLUMNS)
     normal, hot = split_hot(polls, ["division", "username"], hot_group_rows)
-    return _latest_in_minute(normal, zone).unionByName(_latest_in_minute_grouped(hot, zone)).select(*SNAPSHOT_COLUMNS)
+    out = _latest_in_minute(normal, zone)
+    if hot is not None:
+        out = out.unionByName(latest_in_minute_grouped(hot, zone))
+    return out.select(*SNAPSHOT_COLUMNS)
 
 
 def poll_times(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -234,16 +237,15 @@ def overview_from_polls(
     rows of players above ``hot_group_rows`` polls are collapsed by minute and
     processed in time chunks, so no single player lands in one task.
     """
-    polls = _active_polls(stats, divisions)
+    polls = active_polls(stats, divisions)
     latest = latest_active_poll(stats, divisions, zone)
-    if hot_group_rows is None:
-        windows = overview_windows(_latest_in_minute(polls, zone))
-    else:
-        normal, hot = split_hot(polls, ["division", "username"], hot_group_rows)
-        windows = overview_windows(_latest_in_minute(normal, zone)).select(
+    normal, hot = (polls, None) if hot_group_rows is None else split_hot(polls, ["division", "username"], hot_group_rows)
+    windows = overview_windows(_latest_in_minute(normal, zone))
+    if hot is not None:
+        windows = windows.select(
             "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
             "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
-        ).unionByName(_chunked_overview_windows(_latest_in_minute_grouped(hot, zone)))
+        ).unionByName(_chunked_overview_windows(latest_in_minute_grouped(hot, zone)))
     s = windows.join(latest, "division", "inner")
     s = s.withColumn("is_most_recent", F.when(F.col("ts") == F.col("_latest"), 1).otherwise(0).cast("int"))
     return s.select(*OVERVIEW_COLUMNS)

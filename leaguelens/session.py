@@ -21,6 +21,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # MIN/MAX/COUNT over Parquet answered from file footers (used for the next free id).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
@@ -41,6 +43,7 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return spark
 
 

@@ -16,3 +16,18 @@ def test_split_plans_match_single_task_plans(spark, data_root, dataset):
         ordinary = build(t.division_stats, t.division, hot_group_rows=None)
         every_group_hot = build(t.division_stats, t.division, hot_group_rows=0)
         assert rows(ordinary.collect()) == rows(every_group_hot.collect())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_split_game_windows_match(spark, data_root, dataset):
+    from leaguelens.operators import games as G
+
+    t = LeagueTables(spark, f"{data_root}/{dataset}")
+    pg = G.player_games(t.games, t.opening)
+    for build in (
+        lambda h: G.game_durations(pg, hot_group_rows=h),
+        lambda h: G.game_sessions(pg, hot_group_rows=h),
+        lambda h: G.win_streaks(pg, t.division, hot_group_rows=h),
+        lambda h: G.win_streaks(pg, t.division, wins_only=True, hot_group_rows=h),
+    ):
+        assert rows(build(None).collect()) == rows(build(0).collect())
