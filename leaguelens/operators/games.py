@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from leaguelens.functions import LOCAL_ZONE, casefold, seconds_between, to_local
 from leaguelens.operators.skew import (
     HOT_GROUP_ROWS,
-    broadcast_if_small,
     chunked_previous,
     chunked_running_sum,
     split_hot,
@@ -34,11 +33,12 @@ MAX_GAP_SECONDS = 20 * 60
 def opening_lookup(openings: DataFrame) -> DataFrame:
     """Code to short name, one row per code.
 
-    The lookup is a small reference table (one row per opening code); it is
-    broadcast after a row-count check.  Keeping one name per code guarantees a
-    join never multiplies rows.
+    The lookup is a small reference table (one row per opening code).  No
+    broadcast is forced: the planner broadcasts it when its measured size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+    Keeping one name per code guarantees a join never multiplies rows.
     """
-    return broadcast_if_small(openings.groupBy("code").agg(F.min("name").alias("opening_short")))
+    return openings.groupBy("code").agg(F.min("name").alias("opening_short"))
 
 
 def player_games(
@@ -261,7 +261,7 @@ def side_mismatch_games(games: DataFrame) -> DataFrame:
 def unknown_opening_codes(games: DataFrame, openings: DataFrame) -> DataFrame:
     """Opening codes of standard games missing from the lookup, with their game counts."""
     g = games.filter((F.col("rules") == F.lit("chess")) & F.col("opening_code").isNotNull())
-    known = broadcast_if_small(openings.select(F.col("code")).distinct())
+    known = openings.select(F.col("code")).distinct()
     missing = g.join(known, g.opening_code == known.code, "left_anti")
     return missing.groupBy("opening_code").agg(F.count(F.lit(1)).alias("n_games"))
 

@@ -19,21 +19,6 @@ from pyspark.sql import functions as F
 HOT_GROUP_ROWS = 2_000_000
 
 
-# Rows up to which a lookup table is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for big
-    tables, which then join by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def hot_groups(df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS) -> DataFrame:
     """Key values with more than ``threshold`` rows (NULL is a value).
 
