@@ -21,7 +21,13 @@ from leaguelens.functions import (
     minutes_since_epoch,
     to_local,
 )
-from leaguelens.operators.skew import HOT_GROUP_ROWS, null_safe_join, split_hot
+from leaguelens.operators.skew import (
+    HOT_GROUP_ROWS,
+    chunked_previous,
+    chunked_running_sum,
+    null_safe_join,
+    split_hot,
+)
 
 SNAPSHOT_COLUMNS = ["ts", "division", "username", "ranking", "trophy"]
 OVERVIEW_COLUMNS = SNAPSHOT_COLUMNS + [
@@ -399,19 +405,31 @@ def division_poll_bounds(polls: DataFrame) -> DataFrame:
     )
 
 
-def downtime_periods(snapshots: DataFrame) -> DataFrame:
+def downtime_periods(overview: DataFrame, hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Maximal runs of consecutive overview rows flagged as downtime, per player.
 
-    Islands are numbered by a running count of run starts in the overview's own
-    window, and the grouping reuses the ``(division, username)`` partitioning.
+    A run starts at a downtime row whose previous row (by time) is not one, and
+    runs are numbered by a running count of starts.  Players above
+    ``hot_group_rows`` rows are numbered per day plus the counts of earlier days.
     """
-    s = overview_windows(snapshots)
-    w = Window.partitionBy("division", "username").orderBy("_m")
+    keys = ["division", "username"]
+    s = overview.select("division", "username", "ts", "downtime")
+    w = Window.partitionBy(*keys).orderBy("ts")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_down = F.col("downtime") == 5
-    prev_down = F.coalesce(F.lag("downtime").over(w) == 5, F.lit(False))
-    s = s.withColumn("_start", F.when(is_down & ~prev_down, 1).otherwise(0))
-    s = s.withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = s.filter(is_down).groupBy("division", "username", "_island").agg(
+
+    def starts(df: DataFrame) -> DataFrame:
+        prev_down = F.coalesce(F.col("_prev") == 5, F.lit(False))
+        return df.withColumn("_start", F.when(is_down & ~prev_down, 1).otherwise(0))
+
+    normal, hot = (s, None) if hot_group_rows is None else split_hot(s, keys, hot_group_rows)
+    numbered = starts(normal.withColumn("_prev", F.lag("downtime").over(w)))
+    numbered = numbered.withColumn("_island", F.sum("_start").over(running))
+    if hot is not None:
+        h = chunked_previous(hot.withColumn("_day", F.to_date("ts")), keys, "_day", ["ts"], "downtime", "_prev")
+        h = chunked_running_sum(starts(h), keys, "_day", ["ts"], F.col("_start"), "_island")
+        numbered = numbered.unionByName(h.drop("_day"))
+    runs = numbered.filter(is_down).groupBy("division", "username", "_island").agg(
         F.min("ts").alias("period_start"), F.max("ts").alias("period_end"),
         F.count(F.lit(1)).alias("n_rows"),
     )

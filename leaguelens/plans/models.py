@@ -78,7 +78,7 @@ def division_poll_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def downtime_periods(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return S.downtime_periods(S.keyed_snapshots(t.division_stats, t.division))
+    return S.downtime_periods(S.overview_from_polls(t.division_stats, t.division))
 
 
 def poll_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,24 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
+def read_opening_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The opening lookup from a CSV seed: a header line, then quoted ``code,name`` rows.
+
+    Names are read exactly as written (quotes removed, commas and apostrophes
+    kept, no trimming); CRLF line ends are accepted.
+    """
+    return (
+        spark.read.schema(schemas.OPENING)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 class LeagueTables:
     """The tables of one folder, read lazily with declared schemas."""
 

@@ -221,3 +221,12 @@ def test_fresh_ids_are_dense_and_unique(spark):
     df = spark.range(0, 1000, numPartitions=7).checkpoint()
     ids = [r.id for r in with_fresh_ids(df.withColumnRenamed("id", "v"), 101).collect()]
     assert sorted(ids) == list(range(101, 1101))
+
+
+def test_opening_csv_seed_keeps_names(spark, tmp_path):
+    from leaguelens.sources.tables import read_opening_csv
+
+    path = tmp_path / "opening.csv"
+    path.write_bytes(b'code,name\r\nA00,Plain Line\r\nB20,"Line, with comma"\r\nC30,King\'s Pawn-Gambit\r\n')
+    got = [tuple(r) for r in read_opening_csv(spark, str(path)).collect()]
+    assert got == [("A00", "Plain Line"), ("B20", "Line, with comma"), ("C30", "King's Pawn-Gambit")]

@@ -31,3 +31,12 @@ def test_split_game_windows_match(spark, data_root, dataset):
         lambda h: G.win_streaks(pg, t.division, wins_only=True, hot_group_rows=h),
     ):
         assert rows(build(None).collect()) == rows(build(0).collect())
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_split_downtime_periods_match(spark, data_root, dataset):
+    t = LeagueTables(spark, f"{data_root}/{dataset}")
+    overview = S.overview_from_polls(t.division_stats, t.division)
+    assert rows(S.downtime_periods(overview, hot_group_rows=None).collect()) == rows(
+        S.downtime_periods(overview, hot_group_rows=0).collect()
+    )
