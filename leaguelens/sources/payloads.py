@@ -112,6 +112,21 @@ def decode_divisions(payloads: DataFrame) -> DataFrame:
     )
 
 
+def division_fields_with_body(payloads: DataFrame) -> DataFrame:
+    """Decoded division fields per payload, with ``fetched_at`` and ``body`` to rank payloads of one id."""
+    p = _division_parts(payloads).filter(F.col("_d.ok"))
+    d = F.col("_d")
+    return p.select(
+        F.substring(d["name"], 2, 1 << 30).alias("id"),
+        d["league"]["code"].alias("level"),
+        F.format_string("%s - %s Week %s", d["league"]["name"], d["year"], d["week"]).alias("description"),
+        epoch_seconds_to_ts(d["end"] + F.lit(1 - WEEK_SECONDS)).alias("start_time"),
+        epoch_seconds_to_ts(d["end"]).alias("end_time"),
+        d["active"].alias("is_active"),
+        "fetched_at", "body",
+    )
+
+
 def division_rejects(payloads: DataFrame) -> DataFrame:
     """Division responses that are not JSON or describe a division incompletely.
 
