@@ -169,6 +169,11 @@ def overview_windows(snapshots: DataFrame) -> DataFrame:
     return s.drop("_t5", "_t15", "_t60", "_t1d", "_t2d", "_cum")
 
 
+_WINDOW_COLUMNS = [
+    "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
+    "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
+]
+
 # Width in minutes of the time chunks that split one hot player; the longest
 # exact-offset lookup (2 days) then reaches back at most one chunk.
 CHUNK_MINUTES = 2 * 24 * 60
@@ -228,10 +233,7 @@ def _chunked_overview_windows(snapshots: DataFrame) -> DataFrame:
         )
         own = null_safe_join(own, back, keys + ["_rn"], "left")
         own = own.withColumn(name, (F.col("_cum") - F.coalesce(F.col(f"_back_{name}"), F.lit(0))).cast("bigint"))
-    return own.select(
-        "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
-        "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
-    )
+    return own.select(*_WINDOW_COLUMNS)
 
 
 def overview_from_polls(
@@ -274,13 +276,20 @@ def latest_active_poll(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL
     return latest.select("division", to_local(floor_to_minute(F.col("_raw")), zone).alias("_latest"))
 
 
-def standings_overview_all(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def standings_overview_all(
+    snapshots: DataFrame, latest: DataFrame | None = None, hot_group_rows: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
     """The overview for every snapshot row: flag, deltas, downtime and its rolling sums.
 
     ``latest`` (``division, _latest``) may be given when it is cheaper to get
-    than from the snapshots themselves.
+    than from the snapshots themselves.  Players with more than
+    ``hot_group_rows`` snapshots are processed in time chunks.
     """
-    s = overview_windows(snapshots)
+    keys = ["division", "username"]
+    normal, hot = (snapshots, None) if hot_group_rows is None else split_hot(snapshots, keys, hot_group_rows)
+    s = overview_windows(normal).select(*_WINDOW_COLUMNS)
+    if hot is not None:
+        s = s.unionByName(_chunked_overview_windows(hot))
     s = s.join(latest if latest is not None else latest_poll(snapshots), "division", "inner")
     s = s.withColumn("is_most_recent", F.when(F.col("ts") == F.col("_latest"), 1).otherwise(0).cast("int"))
     return s.select(*OVERVIEW_COLUMNS)

@@ -40,3 +40,15 @@ def test_split_downtime_periods_match(spark, data_root, dataset):
     assert rows(S.downtime_periods(overview, hot_group_rows=None).collect()) == rows(
         S.downtime_periods(overview, hot_group_rows=0).collect()
     )
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_split_overview_over_any_snapshots_matches(spark, data_root, dataset):
+    from leaguelens.operators import repair as R
+
+    t = LeagueTables(spark, f"{data_root}/{dataset}")
+    snaps = S.active_snapshots(t.division_stats, t.division)
+    repaired = R.repaired_snapshots(snaps, R.fill_gaps_from_polls(t.division_stats, t.division))
+    assert rows(S.standings_overview_all(repaired, hot_group_rows=None).collect()) == rows(
+        S.standings_overview_all(repaired, hot_group_rows=0).collect()
+    )
