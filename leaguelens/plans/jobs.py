@@ -76,7 +76,7 @@ def export_standings_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard extract as CSV with a header and return what was written."""
     configure(spark)
     t = LeagueTables(spark, folder)
-    path = new_work_dir(spark, "extract") + "/standings_extract.csv"
+    path = new_work_dir(spark, "extract") + "/standings_extract"
     overview = S.rank_filter(S.overview_from_polls(t.division_stats, t.division))
     X.write_extract(X.standings_extract(overview), path)
     return X.read_extract(spark, path)
@@ -99,7 +99,7 @@ def load_opening_seed(spark: SparkSession, folder: str) -> DataFrame:
         codes = [r["code"] for r in repeated.limit(20).collect()]
         raise ValueError(f"opening codes appear more than once: {codes}")
     path = new_work_dir(spark, "seed") + "/opening.parquet"
-    t.opening.select("code", "name").write.mode("overwrite").parquet(path)
+    t.opening.select("code", "name").write.mode("errorifexists").parquet(path)
     seed = spark.read.schema("code string, name string").parquet(path)
     seed.createOrReplaceTempView("opening")
     return seed
@@ -139,7 +139,7 @@ def stream_division_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_extract(spark: SparkSession, folder: str) -> DataFrame:
     store, _ = _store(spark, folder, "stream-extract")
-    path = f"{store.root}/standings_extract.csv"
+    path = f"{store.root}/standings_extract"
     _run(SJ.stream_extract(spark, f"{folder}/standings_pages.parquet", store, path, f"{store.root}/_checkpoints/extract"))
     return X.read_extract(spark, path)
 

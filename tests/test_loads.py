@@ -165,12 +165,14 @@ def test_export_file_keeps_row_order(spark, data_root):
     import csv
 
     folder = f"{data_root}/sf0.01"
-    path = new_work_dir(spark, "test-export") + "/extract.csv"
+    root = new_work_dir(spark, "test-export") + "/extract"
     t = LeagueTables(spark, folder)
     from leaguelens.operators import standings as S
 
     overview = S.standings_overview(S.keyed_snapshots(t.division_stats, t.division))
-    X.write_extract(X.standings_extract(overview), path)
+    X.write_extract(X.standings_extract(spark.createDataFrame([], overview.schema)), root)
+    path = X.write_extract(X.standings_extract(overview), root)
+    assert X.current_extract_path(spark, root) == path
     lines = []
     for f in sorted(glob.glob(f"{path}/part-*")):
         with open(f, newline="") as fh:
@@ -183,8 +185,7 @@ def test_export_file_keeps_row_order(spark, data_root):
 
 
 def test_empty_export_holds_only_the_header(spark):
-    path = new_work_dir(spark, "test-empty") + "/extract.csv"
     empty = spark.createDataFrame([], X.EXTRACT_SCHEMA)
-    X.write_extract(empty, path)
+    path = X.write_extract(empty, new_work_dir(spark, "test-empty") + "/extract")
     lines = [ln for f in sorted(glob.glob(f"{path}/part-*")) for ln in open(f).read().splitlines()]
     assert lines == [",".join(X.EXTRACT_COLUMNS)]
