@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguelens.session import checkpoint_root
+
 # Rows above which one group is split across tasks instead of sorted in one.
 HOT_GROUP_ROWS = 2_000_000
 
@@ -45,6 +47,7 @@ def split_hot(
     hot = hot_groups(df, keys, threshold)
     if hot.isEmpty():
         return df, None
+    checkpoint_root(df.sparkSession)
     hot = hot.checkpoint()
     return df.join(hot, _match(keys), "left_anti"), df.join(hot, _match(keys), "left_semi")
 

@@ -15,7 +15,7 @@ from leaguelens.operators import repair as R
 from leaguelens.operators import standings as S
 from leaguelens.plans import export as X
 from leaguelens.plans import load as L
-from leaguelens.session import configure, new_work_dir
+from leaguelens.session import checkpoint_root, configure, new_work_dir
 from leaguelens.sources.tables import LeagueStore, LeagueTables
 from leaguelens.streaming import jobs as SJ
 
@@ -55,6 +55,7 @@ def repair_standings_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def fill_gaps_until_stable(spark: SparkSession, folder: str, max_rounds: int = 10) -> DataFrame:
     """Repeat gap repair on the snapshots plus all rows added so far until a round adds nothing."""
     configure(spark)
+    checkpoint_root(spark)
     t = LeagueTables(spark, folder)
     snaps = S.active_snapshots(t.division_stats, t.division).checkpoint()
     added = None
