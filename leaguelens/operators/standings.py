@@ -2,9 +2,11 @@
 
 Snapshots are partitioned by ``(division, username)`` throughout: one player's
 polls in one division are bounded by the length of a league week, while a
-single division can be very large.  Per-division values (latest poll time,
-first and last sample) are computed with partial aggregation and joined back,
-never with a window partitioned by division alone.
+single division can be very large; players above a row threshold are split
+across tasks (see ``leaguelens.operators.skew``).  Per-division values (latest
+poll time, first and last sample) are computed with partial aggregation and
+joined back.  The only windows over a whole division run over its distinct
+poll times (one row per poll), never over its player rows.
 """
 
 from __future__ import annotations
