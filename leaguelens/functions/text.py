@@ -6,6 +6,7 @@ import html.entities
 from collections.abc import Callable
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,8 +55,7 @@ def casefold(c: Column) -> Column:
     src, dst, multi = _fold_tables()
     folded = F.translate(c, src, dst)
     cls = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in multi) + "]"
-    names = sorted(multi)
-    table = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(multi[n]) for n in names]))
+    table = _map_literal("multi-char-folds", multi)
 
     def expand(text: Column) -> Column:
         parts = F.split(text, cls, -1)
@@ -84,13 +84,29 @@ _ENTITY = r"&(#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{0,31});"
 _COMMON_REFS = [("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">")]
 
 
+_LITERALS: dict[tuple[str, int], Column] = {}
+
+
+def _map_literal(key: str, table: dict[str, str]) -> Column:
+    """A constant string-to-string map column, built once per Spark context.
+
+    Building a large literal costs one call into the JVM per element, so the
+    column is kept and reused by every query of the same context.
+    """
+    sc = SparkContext._active_spark_context
+    cache_key = (key, id(sc))
+    if cache_key not in _LITERALS:
+        names = sorted(table)
+        _LITERALS[cache_key] = F.map_from_arrays(
+            F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(table[n]) for n in names])
+        )
+    return _LITERALS[cache_key]
+
+
 def _named_entities() -> Column:
     """Map from entity name to its text, from the HTML5 table in Python's standard library."""
-    names = sorted(k[:-1] for k in html.entities.html5 if k.endswith(";"))
-    values = [html.entities.html5[n + ";"] for n in names]
-    return F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(v) for v in values])
-    )
+    table = {k[:-1]: v for k, v in html.entities.html5.items() if k.endswith(";")}
+    return _map_literal("html5-entities", table)
 
 
 def _code_point_text(cp: Column) -> Column:

@@ -35,15 +35,20 @@ def _match(keys: list[str]) -> Column:
 
 
 def split_hot(
-    df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS
+    df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS, bound: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """``(normal, hot)``: the rows of ordinary groups and the rows of hot groups.
 
-    Whether any group is hot is decided before planning the rest, with one
-    counting pass over the key columns; without hot groups ``hot`` is None and
-    ``normal`` is ``df`` itself, so the ordinary plan carries no extra stages.
-    The (small) set of hot keys is checkpointed so both sides reuse it.
+    Whether any group is hot is decided before planning the rest; without hot
+    groups ``hot`` is None and ``normal`` is ``df`` itself, so the ordinary plan
+    carries no extra stages.  No group can hold more rows than its input, so
+    when ``bound`` (a table with at least as many rows as ``df``, such as the
+    scan it derives from; ``df`` itself by default) has at most ``threshold``
+    rows, nothing is hot.  Otherwise one counting pass over the key columns
+    finds the hot keys, which are checkpointed so both sides reuse them.
     """
+    if (bound if bound is not None else df).count() <= threshold:
+        return df, None
     hot = hot_groups(df, keys, threshold)
     if hot.isEmpty():
         return df, None

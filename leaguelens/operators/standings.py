@@ -110,7 +110,7 @@ def active_snapshots(
     polls = active_polls(stats, divisions)
     if hot_group_rows is None:
         return _latest_in_minute(polls, zone).select(*SNAPSHOT_COLUMNS)
-    normal, hot = split_hot(polls, ["division", "username"], hot_group_rows)
+    normal, hot = split_hot(polls, ["division", "username"], hot_group_rows, bound=stats)
     out = _latest_in_minute(normal, zone)
     if hot is not None:
         out = out.unionByName(latest_in_minute_grouped(hot, zone))
@@ -249,7 +249,10 @@ def overview_from_polls(
     """
     polls = active_polls(stats, divisions)
     latest = latest_active_poll(stats, divisions, zone)
-    normal, hot = (polls, None) if hot_group_rows is None else split_hot(polls, ["division", "username"], hot_group_rows)
+    normal, hot = (
+        (polls, None) if hot_group_rows is None
+        else split_hot(polls, ["division", "username"], hot_group_rows, bound=stats)
+    )
     windows = overview_windows(_latest_in_minute(normal, zone))
     if hot is not None:
         windows = windows.select(
