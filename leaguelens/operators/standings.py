@@ -324,19 +324,21 @@ def current_leaders(overview: DataFrame) -> DataFrame:
 def rank_movement(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Places gained in the last hour by each player of a division's latest poll.
 
-    Only the rows of the latest poll and of the poll exactly an hour before are
-    joined, both found by joining the small per-division latest time.
+    One pass over the snapshots: rows at the latest poll and exactly an hour
+    before are kept by joining the small per-division latest time, then each
+    player's two rankings are pivoted by a grouped aggregate.
     """
     latest = latest if latest is not None else latest_poll(snapshots)
-    now = snapshots.join(latest, "division").filter(F.col("ts") == F.col("_latest"))
-    hour_ago = (
-        snapshots.join(latest, "division")
-        .filter(F.col("ts") == F.col("_latest") - F.expr("INTERVAL '60' MINUTE"))
-        .select(F.col("division").alias("_d"), F.col("username").alias("_u"), F.col("ranking").alias("ranking_60min"))
+    hour_ago = F.col("_latest") - F.expr("INTERVAL '60' MINUTE")
+    rows = snapshots.join(latest, "division").filter((F.col("ts") == F.col("_latest")) | (F.col("ts") == hour_ago))
+    now = F.col("ts") == F.col("_latest")
+    g = rows.groupBy("division", "username").agg(
+        F.max(F.when(now, F.col("ts"))).alias("ts"),
+        F.max(F.when(now, F.col("ranking"))).alias("ranking"),
+        F.max(F.when(~now, F.col("ranking"))).alias("ranking_60min"),
+        F.count_if(now).alias("_present"),
     )
-    same = (F.col("division") == F.col("_d")) & F.col("username").eqNullSafe(F.col("_u"))
-    out = now.join(hour_ago, same, "left")
-    return out.select(
+    return g.filter(F.col("_present") > 0).select(
         "division", "username", "ts", "ranking", "ranking_60min",
         (F.col("ranking_60min") - F.col("ranking")).cast("int").alias("moved"),
     )
