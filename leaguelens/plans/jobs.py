@@ -123,9 +123,10 @@ def stream_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_games(spark: SparkSession, folder: str) -> DataFrame:
-    store, t = _store(spark, folder, "stream-games")
+    store, _ = _store(spark, folder, "stream-games")
     _run(SJ.stream_games(
-        spark, f"{folder}/game_archives.parquet", store, t.division_payloads, f"{store.root}/_checkpoints/games"
+        spark, f"{folder}/game_archives.parquet", store, f"{folder}/division_payloads.parquet",
+        f"{store.root}/_checkpoints/games",
     ))
     return store.read_appended("games")
 

@@ -11,7 +11,7 @@ from leaguelens.operators import standings as S
 from leaguelens.plans import export as X
 from leaguelens.plans import load as L
 from leaguelens.sources import payloads as P
-from leaguelens.sources.tables import LeagueStore, is_file
+from leaguelens.sources.tables import LeagueStore, is_file, read_table
 
 
 def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,12 +43,16 @@ def stream_standings(
 
 
 def stream_games(
-    spark: SparkSession, archives_path: str, store: LeagueStore, division_payloads: DataFrame, checkpoint: str,
+    spark: SparkSession, archives_path: str, store: LeagueStore, division_payloads_path: str, checkpoint: str,
     once: bool = True, interval: str = "1 hour", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Insert games from landed and re-delivered archives; rosters are read per batch."""
+    """Insert games from landed and re-delivered archives.
+
+    Divisions, search responses (for the rosters) and stored games are read
+    again for every batch, so payloads that landed since the last batch count.
+    """
     def handle(batch: DataFrame, _epoch: int) -> None:
-        L.load_games(store, batch, division_payloads)
+        L.load_games(store, batch, read_table(spark, division_payloads_path, "division_payloads"))
 
     return _start(payload_stream(spark, archives_path, max_files_per_trigger), handle, checkpoint, once, interval)
 
