@@ -7,6 +7,7 @@ and returns a lazy DataFrame; nothing is computed until an action runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguelens.operators import games as G
 from leaguelens.operators import quality as Q
@@ -188,16 +189,29 @@ def fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return R.fill_gaps_from_polls(t.division_stats, t.division)
 
 
+def _polls_with_repairs(t: LeagueTables) -> DataFrame:
+    """Stored polls plus the interpolated ones, as rows of the polls table.
+
+    A repaired row fills a minute where its division has no poll, so it never
+    collides with a stored row, and treating it as one more poll gives the
+    repaired snapshots in a single collapse-and-window pass.
+    """
+    repairs = R.fill_gaps_from_polls(t.division_stats, t.division)
+    as_polls = repairs.select(
+        F.lit(None).cast("bigint").alias("id"), "ts", "division", "username", "trophy", "ranking"
+    )
+    return t.division_stats.unionByName(as_polls)
+
+
 def repaired_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return R.repaired_snapshots(active_snapshots(spark, folder), R.fill_gaps_from_polls(t.division_stats, t.division))
+    return S.active_snapshots(_polls_with_repairs(t), t.division)
 
 
 def standings_overview_repaired(spark: SparkSession, folder: str) -> DataFrame:
-    """The overview over repaired snapshots; repairs only fill slots between real polls,
-    so each division's latest time is that of its real polls."""
+    """The overview over repaired snapshots."""
     t = _tables(spark, folder)
-    return S.standings_overview(repaired_snapshots(spark, folder), latest=S.latest_active_poll(t.division_stats, t.division))
+    return S.rank_filter(S.overview_from_polls(_polls_with_repairs(t), t.division))
 
 
 # Landed payloads -------------------------------------------------------------
