@@ -14,7 +14,7 @@ from leaguelens.operators import quality as Q
 from leaguelens.operators import repair as R
 from leaguelens.operators import roster as Ro
 from leaguelens.operators import standings as S
-from leaguelens.session import configure
+from leaguelens.session import checkpoint_root, configure
 from leaguelens.sources import payloads as P
 from leaguelens.sources.tables import LeagueTables
 
@@ -194,9 +194,11 @@ def _polls_with_repairs(t: LeagueTables) -> DataFrame:
 
     A repaired row fills a minute where its division has no poll, so it never
     collides with a stored row, and treating it as one more poll gives the
-    repaired snapshots in a single collapse-and-window pass.
+    repaired snapshots in a single collapse-and-window pass.  The repairs are
+    checkpointed, so counting and reading them does not repeat the repair.
     """
-    repairs = R.fill_gaps_from_polls(t.division_stats, t.division)
+    checkpoint_root(t.spark)
+    repairs = R.fill_gaps_from_polls(t.division_stats, t.division).checkpoint()
     as_polls = repairs.select(
         F.lit(None).cast("bigint").alias("id"), "ts", "division", "username", "trophy", "ranking"
     )
