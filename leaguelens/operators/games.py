@@ -233,14 +233,23 @@ def hourly_activity(games: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return g.groupBy("time_class", "hour").agg(F.countDistinct("id").alias("n_games"))
 
 
-def approx_distinct_opponents(player_games_df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Games and approximately distinct opponents (names folded) per player."""
+def approx_distinct_opponents(player_games_df: DataFrame) -> DataFrame:
+    """Games and distinct opponents (names folded) per player.
+
+    Counted exactly with two chained aggregations, per player and opponent and
+    then per player, which are both partially aggregated.  This needs no
+    per-player sketch, whose fixed size would dominate memory for millions of
+    players with few opponents each.
+    """
     opponent = F.when(F.col("user_color") == F.lit("white"), F.col("black_username")).otherwise(
         F.col("white_username")
     )
-    return player_games_df.groupBy("username").agg(
-        F.count(F.lit(1)).alias("n_games"),
-        F.approx_count_distinct(casefold(opponent), rsd).cast("double").alias("n_opponents"),
+    pairs = player_games_df.groupBy("username", casefold(opponent).alias("_opponent")).agg(
+        F.count(F.lit(1)).alias("_games")
+    )
+    return pairs.groupBy("username").agg(
+        F.sum("_games").cast("bigint").alias("n_games"),
+        F.count("_opponent").cast("double").alias("n_opponents"),
     )
 
 
