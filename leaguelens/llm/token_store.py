@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,9 @@ class WaveletMatrix:
             words.view(np.uint8)[: len(plane)] = plane
             ones = np.bitwise_count(words).reshape(-1, RANK_BITS // 64).sum(axis=1)
             ranks.append(np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32))
-            low = values[~high]
+            low = np.compress(~high, values)
             zeros.append(len(low))
-            values = np.concatenate([low, values[high]])
+            values = np.concatenate([low, np.compress(high, values)])
         return cls(len(ids), used.astype(np.uint32), planes, ranks, zeros)
 
     def _ones(self, level: int, at: int) -> int:
@@ -113,12 +114,17 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             high = np.unpackbits(plane, count=self.n).view(bool)
             before = np.empty_like(values)
-            before[~high] = values[:zeros]
-            before[high] = values[zeros:] | values.dtype.type(1 << bit)
+            before[np.flatnonzero(~high)] = values[:zeros]
+            before[np.flatnonzero(high)] = values[zeros:] | values.dtype.type(1 << bit)
             values = before
         return self.alphabet[values] if self.n else np.empty(0, np.uint32)
 
 
+# Byte-level vocabularies write a byte that is no visible Latin-1 character as one
+# from U+0100 on, in order.
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word of a batch once.
 
@@ -135,10 +141,14 @@ class WordEncoder:
 
     def _word(self, word: str) -> list[int]:
         core = word.rstrip(".,")
-        if core.isascii() and core.isalpha():
-            ids = self.known.get(core.lower())
+        # Latin letters are one piece to the tokenizer whose lower case and bytes are
+        # certain, so the merges can be asked for directly.
+        if core.isalpha() and (core.isascii() or max(core) < "\u0250" and "\u0130" not in core):
+            lower = core.lower()
+            ids = self.known.get(lower)
             if ids is None:
-                ids = self.known[core.lower()] = [t.id for t in self.tokenizer.model.tokenize(core.lower())]
+                letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = self.known[lower] = [t.id for t in self.tokenizer.model.tokenize(letters)]
             if len(core) == len(word):
                 return ids
             tail = word[len(core) :]
@@ -160,7 +170,7 @@ class WordEncoder:
         spelled = [self._word(w) if w else [] for w in coded.dictionary.to_pylist()]
         spelled.append([end_id])
         size = np.array([len(s) for s in spelled])
-        flat = np.array([i for s in spelled for i in s], np.uint32)
+        flat = np.fromiter(chain.from_iterable(spelled), np.uint32, int(size.sum()))
         first = np.cumsum(size) - size
         offsets = np.asarray(words.offsets).astype(np.int64) - words.offsets[0].as_py()
         order = np.insert(np.asarray(coded.indices).astype(np.int64), offsets[1:], len(spelled) - 1)
@@ -206,16 +216,12 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(SparkFiles.get(name))
         for k, table in enumerate(_batches_of(batches, SHARD_CHARACTERS)):
-            ids, starts = [], [np.zeros(1, np.int64)]
-            for at in range(0, table.num_rows, 4000):
-                part, begin = encoder.encode(table.column("text").slice(at, 4000).combine_chunks(), end_id)
-                ids.append(part.astype(np.uint16) if end_id < 1 << 16 and part.max() < 1 << 16 else part)
-                starts.append(begin[1:] + starts[-1][-1])
-            matrix = WaveletMatrix.build(np.concatenate(ids))
+            ids, starts = encoder.encode(table.column("text").combine_chunks(), end_id)
+            matrix = WaveletMatrix.build(ids)
             keys = pc.fill_null(table.column("doc_id"), np.iinfo(np.int64).min).to_numpy()
             row = {
                 "shard": k + (int(table.column("part")[0].as_py()) << 33), "n": matrix.n, "alphabet": matrix.alphabet.tobytes(), "planes": [p.tobytes() for p in matrix.planes],
-                "ranks": [r.tobytes() for r in matrix.ranks], "zeros": matrix.zeros, "doc_ids": keys.tobytes(), "starts": np.concatenate(starts).tobytes()}
+                "ranks": [r.tobytes() for r in matrix.ranks], "zeros": matrix.zeros, "doc_ids": keys.tobytes(), "starts": starts.tobytes()}
             yield pa.RecordBatch.from_pylist([row], schema=_schema())
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
