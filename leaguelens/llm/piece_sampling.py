@@ -30,7 +30,7 @@ _OWN_MARK = 0x110000
 BYTE_LOG = -14.0
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Characters of text handled at a time.
-BATCH_CHARACTERS = 8_000_000
+BATCH_CHARACTERS = 2_500_000
 
 
 class PieceModel:
