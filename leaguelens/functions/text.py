@@ -76,8 +76,14 @@ def first_capture(c: Column, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(c, F.lit(pattern), F.lit(group)), 0)
 
 
-# Entity references: decimal, hexadecimal or named, each closed by ';'.
-_ENTITY = r"&(#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{0,31});"
+# Entity references: decimal, hexadecimal or named, each closed by ';'.  Numbers and
+# the older names also count without it, unless a name or value goes on.
+_OLDER_NAMES = "|".join(sorted((n for n in html.entities.html5 if not n.endswith(";")), key=len, reverse=True))
+_NUMBER = "#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}"
+_ENTITY = f"&(?:(?:{_NUMBER}|[A-Za-z][A-Za-z0-9]{{0,31}});|(?:{_NUMBER}|{_OLDER_NAMES})(?![=;A-Za-z0-9]))"
+
+# Numeric references from 128 to 159 mean the characters of Windows-1252.
+_WINDOWS = {chr(c): bytes([c]).decode("cp1252") for c in range(128, 160) if c not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)}
 
 
 # Frequent references in attribute values, decoded by plain replacement (never '&amp;').
@@ -113,7 +119,8 @@ def _code_point_text(cp: Column) -> Column:
     """One character for a Unicode code point; U+FFFD for NUL, surrogates and out of range."""
     valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     safe = F.when(valid, cp).otherwise(F.lit(0xFFFD))
-    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+    text = F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+    return F.translate(text, "".join(_WINDOWS), "".join(_WINDOWS.values()))
 
 
 def html_unescape(c: Column) -> Column:
@@ -124,7 +131,8 @@ def html_unescape(c: Column) -> Column:
     """
     named = _named_entities()
 
-    def decode(ref: Column) -> Column:
+    def decode(written: Column) -> Column:
+        ref = F.translate(written, "&;", "")
         is_hex = ref.startswith("#x") | ref.startswith("#X")
         is_dec = ref.startswith("#") & ~is_hex
         dec = F.when(is_dec, F.substring(ref, 2, 16).cast("bigint"))
@@ -132,12 +140,12 @@ def html_unescape(c: Column) -> Column:
         return (
             F.when(is_dec, _code_point_text(dec))
             .when(is_hex, _code_point_text(hx))
-            .otherwise(F.coalesce(F.element_at(named, ref), F.concat(F.lit("&"), ref, F.lit(";"))))
+            .otherwise(F.coalesce(F.element_at(named, ref), written))
         )
 
     def general(text: Column) -> Column:
         parts = F.split(text, _ENTITY, -1)
-        refs = F.regexp_extract_all(text, F.lit(_ENTITY), F.lit(1))
+        refs = F.regexp_extract_all(text, F.lit(_ENTITY), F.lit(0))
         decoded = F.concat(F.transform(refs, decode), F.array(F.lit("")))
         joined = F.array_join(F.zip_with(parts, decoded, lambda p, d: F.concat(p, d)), "")
         return F.when(text.contains("&"), joined).otherwise(text)
@@ -155,6 +163,8 @@ def int_valued(text: Column, type_name: str = "int") -> Column:
 
     Returns NULL when the value is missing, not numeric, fractional or out of range.
     """
-    d = F.trim(text).try_cast("decimal(38,6)")
-    whole = d.isNotNull() & (d == F.floor(d))
+    d = F.trim(text).try_cast("decimal(38,18)")
+    # The cast rounds, so digits after the point are looked at as written.
+    fraction = text.rlike(r"\.[0-9]*[1-9]") & ~text.rlike("[eE]")
+    whole = d.isNotNull() & (d == F.floor(d)) & ~fraction
     return F.when(whole, d.try_cast(type_name))

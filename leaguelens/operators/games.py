@@ -1,21 +1,16 @@
 """Game models: each game from the tracked player's side, and what is derived from it.
 
-Per-player windows are partitioned by ``(username, division)``; groupings that
-follow a window keep that partitioning, so they add no shuffle.
+Per-player windows are cut into days, so no player's games have to fit one task;
+what earlier days carry over is joined from one row per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions import LOCAL_ZONE, casefold, seconds_between, to_local
-from leaguelens.operators.skew import (
-    HOT_GROUP_ROWS,
-    chunked_previous,
-    chunked_running_sum,
-    split_hot,
-)
+from leaguelens.operators.skew import chunked_previous, chunked_running_sum
 from leaguelens.operators.standings import keep_active
 
 PLAYER_GAME_COLUMNS = [
@@ -76,10 +71,6 @@ def player_games(
     return joined.select(*PLAYER_GAME_COLUMNS)
 
 
-def _player_window() -> Window:
-    return Window.partitionBy("username", "division")
-
-
 PLAYER_KEYS = ["username", "division"]
 
 
@@ -91,30 +82,18 @@ def _non_win() -> Column:
     return F.when(F.col("user_result") != F.lit("win"), F.lit(1))
 
 
-def _numbered_runs(pg: DataFrame, hot_group_rows: int | None) -> DataFrame:
+def _numbered_runs(pg: DataFrame) -> DataFrame:
     """Run number per game: non-wins at or before its end time; NULL before the first.
 
-    The default frame of an ordered window includes ties, so games ending at
-    the same time share a number.  Players above ``hot_group_rows`` games are
-    numbered per day plus the counts of earlier days.
+    Games ending at the same time share a number.
     """
-    w = _player_window().orderBy("end_time")
-    if hot_group_rows is None:
-        return pg.withColumn("_run", F.sum(_non_win()).over(w))
-    normal, hot = split_hot(pg, PLAYER_KEYS, hot_group_rows)
-    if hot is None:
-        return pg.withColumn("_run", F.sum(_non_win()).over(w))
-    hot = chunked_running_sum(
-        hot.withColumn("_day", _day()), PLAYER_KEYS, "_day", ["end_time"], _non_win(), "_count", ties_share=True
+    counted = chunked_running_sum(
+        pg.withColumn("_day", _day()), PLAYER_KEYS, "_day", ["end_time"], _non_win(), "_count", ties_share=True
     )
-    hot = hot.withColumn("_run", F.when(F.col("_count") > 0, F.col("_count"))).drop("_day", "_count")
-    return normal.withColumn("_run", F.sum(_non_win()).over(w)).unionByName(hot)
+    return counted.withColumn("_run", F.when(F.col("_count") > 0, F.col("_count"))).drop("_day", "_count")
 
 
-def win_streaks(
-    player_games_df: DataFrame, divisions: DataFrame, wins_only: bool = False,
-    hot_group_rows: int | None = HOT_GROUP_ROWS,
-) -> DataFrame:
+def win_streaks(player_games_df: DataFrame, divisions: DataFrame, wins_only: bool = False) -> DataFrame:
     """Runs of games per player in active divisions, longer than one row.
 
     By default a run is opened by a non-win and counts it, so ``streak`` is the
@@ -122,7 +101,7 @@ def win_streaks(
     needs at least two.
     """
     pg = keep_active(player_games_df.select("username", "division", "end_time", "user_result"), divisions)
-    runs = _numbered_runs(pg, hot_group_rows)
+    runs = _numbered_runs(pg)
     if wins_only:
         runs = runs.filter(F.col("user_result") == F.lit("win"))
     g = runs.groupBy("username", "division", "_run").agg(
@@ -141,47 +120,31 @@ def longest_win_streaks(streaks: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous_end(pg: DataFrame, hot_group_rows: int | None) -> DataFrame:
+def _with_previous_end(pg: DataFrame) -> DataFrame:
     """``_prev_end``: end time of the player's previous game in the division (by end time, then id)."""
-    w = _player_window().orderBy("end_time", "id")
-    if hot_group_rows is None:
-        return pg.withColumn("_prev_end", F.lag("end_time").over(w))
-    normal, hot = split_hot(pg, PLAYER_KEYS, hot_group_rows)
-    if hot is None:
-        return pg.withColumn("_prev_end", F.lag("end_time").over(w))
-    hot = chunked_previous(hot.withColumn("_day", _day()), PLAYER_KEYS, "_day", ["end_time", "id"], "end_time", "_prev_end")
-    return normal.withColumn("_prev_end", F.lag("end_time").over(w)).unionByName(hot.drop("_day"))
-
-
-def game_durations(
-    player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS, hot_group_rows: int | None = HOT_GROUP_ROWS
-) -> DataFrame:
+    by_day = pg.withColumn("_day", _day())
+    return chunked_previous(by_day, PLAYER_KEYS, "_day", ["end_time", "id"], "end_time", "_prev_end").drop("_day")
+
+
+def game_durations(player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Seconds since the player's previous game in the division ended.
 
     NULL for the first game and after a break longer than ``max_gap_seconds``.
     Ties in end time are ordered by game id.
     """
-    out = _with_previous_end(player_games_df, hot_group_rows)
+    out = _with_previous_end(player_games_df)
     gap = seconds_between(F.col("_prev_end"), F.col("end_time"))
     out = out.withColumn("duration", F.when(gap <= F.lit(float(max_gap_seconds)), gap))
     return out.select(*PLAYER_GAME_COLUMNS, "duration")
 
 
-def game_sessions(
-    player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS, hot_group_rows: int | None = HOT_GROUP_ROWS
-) -> DataFrame:
+def game_sessions(player_games_df: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Playing sessions: games at most ``max_gap_seconds`` apart belong together."""
     s = player_games_df.select("username", "division", "end_time", "id", "user_result")
-    s = _with_previous_end(s, hot_group_rows)
+    s = _with_previous_end(s)
     gap = seconds_between(F.col("_prev_end"), F.col("end_time"))
     s = s.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(float(max_gap_seconds))), 1).otherwise(0))
-    order = ["end_time", "id"]
-    w = _player_window().orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    normal, hot = (s, None) if hot_group_rows is None else split_hot(s, PLAYER_KEYS, hot_group_rows)
-    s = normal.withColumn("_session", F.sum("_new").over(w))
-    if hot is not None:
-        hot = chunked_running_sum(hot.withColumn("_day", _day()), PLAYER_KEYS, "_day", order, F.col("_new"), "_session")
-        s = s.unionByName(hot.drop("_day"))
+    s = chunked_running_sum(s.withColumn("_day", _day()), PLAYER_KEYS, "_day", ["end_time", "id"], F.col("_new"), "_session")
     return s.groupBy("username", "division", "_session").agg(
         F.min("end_time").alias("session_start"),
         F.max("end_time").alias("session_end"),
@@ -230,7 +193,7 @@ def opening_popularity(player_games_df: DataFrame) -> DataFrame:
 def hourly_activity(games: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Stored games per time class and local hour of day."""
     g = games.withColumn("hour", F.hour(to_local(F.col("end_time"), zone)).cast("int"))
-    return g.groupBy("time_class", "hour").agg(F.countDistinct("id").alias("n_games"))
+    return g.groupBy("time_class", "hour").agg(F.count("id").alias("n_games"))
 
 
 def approx_distinct_opponents(player_games_df: DataFrame) -> DataFrame:
@@ -300,7 +263,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
     a_win = F.coalesce(F.col("_a_res") == F.lit("win"), F.lit(False))
     b_win = F.coalesce(F.col("_b_res") == F.lit("win"), F.lit(False))
     return g.groupBy("player_a", "player_b").agg(
-        F.countDistinct("id").alias("n_games"),
+        F.count("id").alias("n_games"),
         F.count_if(a_win).alias("a_wins"),
         F.count_if(b_win).alias("b_wins"),
         F.count_if(~a_win & ~b_win).alias("draws"),

@@ -1,11 +1,10 @@
-"""Finding hot groups and routing them to plans that split them across tasks.
+"""Running sums and previous values that spread one long group over many tasks.
 
-A window partitioned by a key puts every row of one key value in one task.
-Groups are usually small (one player's polls in one league week), but a
-single group can be huge: NULL names form one group, and a runaway poller or
-bot can dominate a table.  Groups above a row threshold are found with a
-partially aggregated count, and only their rows take the split plan; all
-other rows keep the single-shuffle window plan.
+A window partitioned by a key puts every row of one key value in one task, and
+a single group can be huge: NULL names form one group, and a bot can play
+without end.  Here a group is cut into chunks along its order, each chunk is
+windowed on its own, and what earlier chunks carry over is joined back from one
+row per chunk.
 """
 
 from __future__ import annotations
@@ -15,52 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.session import checkpoint_root
-
-# Rows above which one group is split across tasks instead of sorted in one.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def hot_groups(df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Key values with more than ``threshold`` rows (NULL is a value).
-
-    At most ``rows / threshold`` groups qualify, so the result stays small.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > F.lit(threshold)).select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
-
 
 def _match(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys])
-
-
-def split_hot(
-    df: DataFrame, keys: list[str], threshold: int = HOT_GROUP_ROWS, bound: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """``(normal, hot)``: the rows of ordinary groups and the rows of hot groups.
-
-    Whether any group is hot is decided before planning the rest; without hot
-    groups ``hot`` is None and ``normal`` is ``df`` itself, so the ordinary plan
-    carries no extra stages.  No group can hold more rows than its input, so
-    when ``bound`` (a table with at least as many rows as ``df``, such as the
-    scan it derives from; ``df`` itself by default) has at most ``threshold``
-    rows, nothing is hot.  Otherwise one counting pass over the key columns
-    finds the hot keys, which are checkpointed so both sides reuse them.
-    """
-    if (bound if bound is not None else df).count() <= threshold:
-        return df, None
-    hot = hot_groups(df, keys, threshold)
-    if hot.isEmpty():
-        return df, None
-    checkpoint_root(df.sparkSession)
-    hot = hot.checkpoint()
-    return df.join(hot, _match(keys), "left_anti"), df.join(hot, _match(keys), "left_semi")
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as a value; the right side's key columns are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_hot_{c}") if c in keys else F.col(c) for c in right.columns])
-    return left.join(renamed, _match(keys), how).drop(*[f"_hot_{k}" for k in keys])
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c) for c in right.columns])
+    return left.join(renamed, _match(keys), how).drop(*[f"_right_{k}" for k in keys])
 
 
 def chunked_running_sum(

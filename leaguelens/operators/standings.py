@@ -1,9 +1,9 @@
 """Standings models: active snapshots, the overview and what is derived from them.
 
 Snapshots are partitioned by ``(division, username)`` throughout: one player's
-polls in one division are bounded by the length of a league week, while a
-single division can be very large; players above a row threshold are split
-across tasks (see ``leaguelens.operators.skew``).  Per-division values (latest
+polls in one division are bounded by the length of a league week, as an
+aggregation first leaves at most one row per minute, also for players without a
+name, while a single division can be very large.  Per-division values (latest
 poll time, first and last sample) are computed with partial aggregation and
 joined back.  The only windows over a whole division run over its distinct
 poll times (one row per poll), never over its player rows.
@@ -23,13 +23,7 @@ from leaguelens.functions import (
     minutes_since_epoch,
     to_local,
 )
-from leaguelens.operators.skew import (
-    HOT_GROUP_ROWS,
-    chunked_previous,
-    chunked_running_sum,
-    null_safe_join,
-    split_hot,
-)
+from leaguelens.operators.skew import null_safe_join
 
 SNAPSHOT_COLUMNS = ["ts", "division", "username", "ranking", "trophy"]
 OVERVIEW_COLUMNS = SNAPSHOT_COLUMNS + [
@@ -63,23 +57,12 @@ def active_polls(stats: DataFrame, divisions: DataFrame) -> DataFrame:
     return s.withColumn("_m", minutes_since_epoch(F.col("_minute")))
 
 
-def _latest_in_minute(polls: DataFrame, zone: str) -> DataFrame:
+def latest_in_minute(polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per ``(division, username, minute)``: the latest raw poll, then the larger id.
 
-    The sort this needs, by ``(_m, ts, id)`` within the player, also serves every
-    later window ordered by ``_m``.
+    An aggregation by minute, so repeated polls of one player are combined before
+    the shuffle and never meet in one task.  ``_m`` is the whole UTC minute.
     """
-    w = Window.partitionBy("division", "username").orderBy("_m", "ts", "id")
-    s = polls.withColumn("_next_m", F.lead("_m").over(w))
-    s = s.filter(F.col("_next_m").isNull() | (F.col("_next_m") != F.col("_m")))
-    return s.select(
-        to_local(F.col("_minute"), zone).alias("ts"),
-        "division", "username", "ranking", "trophy", "_m",
-    )
-
-
-def latest_in_minute_grouped(polls: DataFrame, zone: str) -> DataFrame:
-    """As ``_latest_in_minute``, as an aggregation by minute, which spreads one player over tasks."""
     g = polls.groupBy("division", "username", "_m").agg(
         F.max_by(F.struct("trophy", "ranking", "_minute"), F.struct("ts", "id")).alias("_v")
     )
@@ -89,32 +72,26 @@ def latest_in_minute_grouped(polls: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def keyed_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Active snapshots plus ``_m``, the whole UTC minute of the poll, as a sort key.
+def active_snapshots(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Standings polls of active divisions, floored to the minute, in local time.
 
-    Rows of one ``(division, username)`` and minute collapse to the one with the
-    latest raw ``ts``, then the larger ``id``.
+    One sample per ``(division, username, minute)``: the latest raw poll.
     """
-    return _latest_in_minute(active_polls(stats, divisions), zone)
+    return latest_in_minute(active_polls(stats, divisions), zone).select(*SNAPSHOT_COLUMNS)
 
 
-def active_snapshots(
-    stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE, hot_group_rows: int | None = HOT_GROUP_ROWS
+def latest_snapshots(
+    stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE, minutes_before: tuple[int, ...] = (0,)
 ) -> DataFrame:
-    """Standings polls of active divisions, floored to the minute, in local time.
+    """``active_snapshots`` of each division's latest poll and of the polls so many minutes before it.
 
-    One sample per ``(division, username, minute)``: the latest raw poll.
-    Players with more than ``hot_group_rows`` polls are collapsed by an
-    aggregation over minutes instead of a window over the player.
+    Raw polls of other minutes are dropped before anything is shuffled by player.
     """
     polls = active_polls(stats, divisions)
-    if hot_group_rows is None:
-        return _latest_in_minute(polls, zone).select(*SNAPSHOT_COLUMNS)
-    normal, hot = split_hot(polls, ["division", "username"], hot_group_rows, bound=stats)
-    out = _latest_in_minute(normal, zone)
-    if hot is not None:
-        out = out.unionByName(latest_in_minute_grouped(hot, zone))
-    return out.select(*SNAPSHOT_COLUMNS)
+    latest = keep_active(stats.select("division", "ts"), divisions).groupBy("division").agg(F.max("ts").alias("_last"))
+    last = latest.select("division", minutes_since_epoch(floor_to_minute(F.col("_last"))).alias("_last_m"))
+    near = polls.join(last, "division").filter((F.col("_last_m") - F.col("_m")).isin(list(minutes_before)))
+    return latest_in_minute(near, zone).select(*SNAPSHOT_COLUMNS)
 
 
 def poll_times(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -171,97 +148,18 @@ def overview_windows(snapshots: DataFrame) -> DataFrame:
     return s.drop("_t5", "_t15", "_t60", "_t1d", "_t2d", "_cum")
 
 
-_WINDOW_COLUMNS = [
-    "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
-    "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
-]
-
-# Width in minutes of the time chunks that split one hot player; the longest
-# exact-offset lookup (2 days) then reaches back at most one chunk.
-CHUNK_MINUTES = 2 * 24 * 60
-
-
-def _chunked_overview_windows(snapshots: DataFrame) -> DataFrame:
-    """``overview_windows`` for hot players, spread over tasks by time chunk.
-
-    Each row also goes to the next chunk as a halo row, so the exact-offset
-    lookups of a chunk see the previous two days.  Row numbers and running
-    downtime sums are chunk-local sums plus the totals of earlier chunks, and
-    the 289- and 577-row sums read the running sum that many rows back with a
-    join on the row number.
-    """
-    keys = ["division", "username"]
-    s = _with_key(snapshots).withColumn("_chunk", F.floor(F.col("_m") / CHUNK_MINUTES))
-    halo = s.withColumns({"_chunk": F.col("_chunk") + 1, "_own": F.lit(False)})
-    both = s.withColumn("_own", F.lit(True)).unionByName(halo)
-    w = Window.partitionBy("division", "username", "_chunk").orderBy("_m")
-
-    def ago(minutes: int) -> Column:
-        return F.max("trophy").over(w.rangeBetween(-minutes, -minutes))
-
-    both = both.withColumns({
-        "_t5": ago(5), "_t15": ago(15), "_t60": ago(60),
-        "_t1d": ago(24 * 60), "_t2d": ago(2 * 24 * 60),
-    })
-    own = both.filter(F.col("_own"))
-    trophy = F.col("trophy")
-    own = own.withColumns({
-        "downtime": F.when((F.col("_t5") == trophy) & (F.col("_t15") == trophy), F.lit(5))
-        .otherwise(F.lit(0)).cast("int"),
-        "delta_60min": (trophy - F.col("_t60")).cast("int"),
-        "delta_1d": (trophy - F.col("_t1d")).cast("int"),
-        "delta_2d": (trophy - F.col("_t2d")).cast("int"),
-    })
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own = own.withColumns({"_local_n": F.count(F.lit(1)).over(running), "_local_cum": F.sum("downtime").over(running)})
-    totals = own.groupBy("division", "username", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("downtime").alias("_dt")
-    )
-    before = Window.partitionBy("division", "username").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
-        "division", "username", "_chunk",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base_n"),
-        F.coalesce(F.sum("_dt").over(before), F.lit(0)).alias("_base_dt"),
-    )
-    own = null_safe_join(own, totals, keys + ["_chunk"])
-    own = own.withColumns({
-        "_rn": F.col("_base_n") + F.col("_local_n"),
-        "_cum": F.col("_base_dt") + F.col("_local_cum"),
-    })
-    cum = own.select("division", "username", "_rn", "_cum")
-    for lag_rows, name in ((POLLS_PER_DAY + 1, "downtime_1d"), (2 * POLLS_PER_DAY + 1, "downtime_2d")):
-        back = cum.select(
-            "division", "username", (F.col("_rn") + lag_rows).alias("_rn"), F.col("_cum").alias(f"_back_{name}")
-        )
-        own = null_safe_join(own, back, keys + ["_rn"], "left")
-        own = own.withColumn(name, (F.col("_cum") - F.coalesce(F.col(f"_back_{name}"), F.lit(0))).cast("bigint"))
-    return own.select(*_WINDOW_COLUMNS)
-
-
 def overview_from_polls(
-    stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE, hot_group_rows: int | None = HOT_GROUP_ROWS
+    stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE, players: DataFrame | None = None
 ) -> DataFrame:
-    """``standings_overview_all`` straight from raw polls, splitting hot players.
+    """``standings_overview_all`` straight from raw polls.
 
-    Ordinary players take one shuffle and one sort shared by every window; the
-    rows of players above ``hot_group_rows`` polls are collapsed by minute and
-    processed in time chunks, so no single player lands in one task.
+    With ``players`` (``division, username``), only their rows are computed, from
+    all their history.
     """
     polls = active_polls(stats, divisions)
-    latest = latest_active_poll(stats, divisions, zone)
-    normal, hot = (
-        (polls, None) if hot_group_rows is None
-        else split_hot(polls, ["division", "username"], hot_group_rows, bound=stats)
-    )
-    windows = overview_windows(_latest_in_minute(normal, zone))
-    if hot is not None:
-        windows = windows.select(
-            "ts", "division", "username", "ranking", "trophy", "_m", "downtime",
-            "delta_60min", "delta_1d", "delta_2d", "downtime_1d", "downtime_2d",
-        ).unionByName(_chunked_overview_windows(latest_in_minute_grouped(hot, zone)))
-    s = windows.join(latest, "division", "inner")
-    s = s.withColumn("is_most_recent", F.when(F.col("ts") == F.col("_latest"), 1).otherwise(0).cast("int"))
-    return s.select(*OVERVIEW_COLUMNS)
+    if players is not None:
+        polls = null_safe_join(polls, players.distinct(), ["division", "username"])
+    return standings_overview_all(latest_in_minute(polls, zone), latest_active_poll(stats, divisions, zone))
 
 
 def latest_poll(snapshots: DataFrame) -> DataFrame:
@@ -281,20 +179,13 @@ def latest_active_poll(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL
     return latest.select("division", to_local(floor_to_minute(F.col("_raw")), zone).alias("_latest"))
 
 
-def standings_overview_all(
-    snapshots: DataFrame, latest: DataFrame | None = None, hot_group_rows: int | None = HOT_GROUP_ROWS
-) -> DataFrame:
+def standings_overview_all(snapshots: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """The overview for every snapshot row: flag, deltas, downtime and its rolling sums.
 
     ``latest`` (``division, _latest``) may be given when it is cheaper to get
-    than from the snapshots themselves.  Players with more than
-    ``hot_group_rows`` snapshots are processed in time chunks.
+    than from the snapshots themselves.
     """
-    keys = ["division", "username"]
-    normal, hot = (snapshots, None) if hot_group_rows is None else split_hot(snapshots, keys, hot_group_rows)
-    s = overview_windows(normal).select(*_WINDOW_COLUMNS)
-    if hot is not None:
-        s = s.unionByName(_chunked_overview_windows(hot))
+    s = overview_windows(snapshots)
     s = s.join(latest if latest is not None else latest_poll(snapshots), "division", "inner")
     s = s.withColumn("is_most_recent", F.when(F.col("ts") == F.col("_latest"), 1).otherwise(0).cast("int"))
     return s.select(*OVERVIEW_COLUMNS)
@@ -421,31 +312,18 @@ def division_poll_bounds(polls: DataFrame) -> DataFrame:
     )
 
 
-def downtime_periods(overview: DataFrame, hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def downtime_periods(overview: DataFrame) -> DataFrame:
     """Maximal runs of consecutive overview rows flagged as downtime, per player.
 
     A run starts at a downtime row whose previous row (by time) is not one, and
-    runs are numbered by a running count of starts.  Players above
-    ``hot_group_rows`` rows are numbered per day plus the counts of earlier days.
+    runs are numbered by a running count of starts.
     """
-    keys = ["division", "username"]
-    s = overview.select("division", "username", "ts", "downtime")
-    w = Window.partitionBy(*keys).orderBy("ts")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("division", "username").orderBy("ts")
     is_down = F.col("downtime") == 5
-
-    def starts(df: DataFrame) -> DataFrame:
-        prev_down = F.coalesce(F.col("_prev") == 5, F.lit(False))
-        return df.withColumn("_start", F.when(is_down & ~prev_down, 1).otherwise(0))
-
-    normal, hot = (s, None) if hot_group_rows is None else split_hot(s, keys, hot_group_rows)
-    numbered = starts(normal.withColumn("_prev", F.lag("downtime").over(w)))
-    numbered = numbered.withColumn("_island", F.sum("_start").over(running))
-    if hot is not None:
-        h = chunked_previous(hot.withColumn("_day", F.to_date("ts")), keys, "_day", ["ts"], "downtime", "_prev")
-        h = chunked_running_sum(starts(h), keys, "_day", ["ts"], F.col("_start"), "_island")
-        numbered = numbered.unionByName(h.drop("_day"))
-    runs = numbered.filter(is_down).groupBy("division", "username", "_island").agg(
+    s = overview.select("division", "username", "ts", "downtime").withColumn("_prev", F.lag("downtime").over(w))
+    start = F.when(is_down & ~F.coalesce(F.col("_prev") == 5, F.lit(False)), 1).otherwise(0)
+    s = s.withColumn("_start", start).withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = s.filter(is_down).groupBy("division", "username", "_island").agg(
         F.min("ts").alias("period_start"), F.max("ts").alias("period_end"),
         F.count(F.lit(1)).alias("n_rows"),
     )

@@ -8,6 +8,8 @@ it wrote.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,10 @@ def load_games(spark: SparkSession, folder: str) -> DataFrame:
     return L.load_games(store, t.game_archives, t.division_payloads)
 
 
-def load_league_data(spark: SparkSession, folder: str) -> DataFrame:
+def load_league_data(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
+    """The whole load run; ``only`` names ``standings`` or ``games`` to run that part alone after the divisions."""
     store, t = _store(spark, folder, "load")
-    return L.load_league_data(store, t.division_payloads, t.standings_pages, t.game_archives)
+    return L.load_league_data(store, t.division_payloads, t.standings_pages, t.game_archives, only)
 
 
 def repair_standings_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +55,14 @@ def repair_standings_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return L.append_polls(store, rows).select(*R.REPAIR_COLUMNS)
 
 
-def fill_gaps_until_stable(spark: SparkSession, folder: str, max_rounds: int = 10) -> DataFrame:
+def fill_gaps_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat gap repair on the snapshots plus all rows added so far until a round adds nothing."""
     configure(spark)
     checkpoint_root(spark)
     t = LeagueTables(spark, folder)
     snaps = S.active_snapshots(t.division_stats, t.division).checkpoint()
     added = None
-    for n in range(1, max_rounds + 1):
+    for n in count(1):
         base = snaps if added is None else R.repaired_snapshots(snaps, added.drop("round"))
         rows = R.fill_gaps(base).withColumn("round", F.lit(n))
         if added is not None:
@@ -73,21 +76,28 @@ def fill_gaps_until_stable(spark: SparkSession, folder: str, max_rounds: int = 1
     return added
 
 
-def export_standings_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the dashboard extract as CSV with a header and return what was written."""
+def export_standings_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the dashboard extract as CSV with a header and return what was written.
+
+    A second export to the same ``target`` takes the place of the first.
+    """
     configure(spark)
     t = LeagueTables(spark, folder)
-    path = new_work_dir(spark, "extract") + "/standings_extract"
+    path = target or new_work_dir(spark, "extract") + "/standings_extract"
     overview = S.rank_filter(S.overview_from_polls(t.division_stats, t.division))
     X.write_extract(X.standings_extract(overview), path)
     return X.read_extract(spark, path)
 
 
-def refresh_league_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the derived relations as Parquet tables and views, then report the checks."""
+def refresh_league_models(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the derived relations as Parquet tables and views, then report the checks.
+
+    ``plans.export.open_published`` gives the relations under ``target``, a new
+    folder, their names again in another session.
+    """
     configure(spark)
     t = LeagueTables(spark, folder)
-    path = new_work_dir(spark, "models")
+    path = target or new_work_dir(spark, "models")
     return X.refresh_league_models(t.division, t.division_stats, t.games, t.opening, path)
 
 
@@ -97,8 +107,9 @@ def load_opening_seed(spark: SparkSession, folder: str) -> DataFrame:
     t = LeagueTables(spark, folder)
     repeated = t.opening.groupBy("code").count().filter(F.col("count") > 1)
     if not repeated.isEmpty():
-        codes = [r["code"] for r in repeated.limit(20).collect()]
-        raise ValueError(f"opening codes appear more than once: {codes}")
+        report = new_work_dir(spark, "seed") + "/repeated_codes.parquet"
+        repeated.write.parquet(report)
+        raise ValueError(f"opening codes appear more than once; all of them are listed in {report}")
     path = new_work_dir(spark, "seed") + "/opening.parquet"
     t.opening.select("code", "name").write.mode("errorifexists").parquet(path)
     seed = spark.read.schema("code string, name string").parquet(path)

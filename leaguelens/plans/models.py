@@ -42,12 +42,15 @@ def standings_overview_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return S.current_leaders(standings_overview(spark, folder))
+    t = _tables(spark, folder)
+    leaders = S.latest_snapshots(t.division_stats, t.division).filter("ranking <= 20").select("division", "username")
+    overview = S.overview_from_polls(t.division_stats, t.division, players=leaders)
+    return S.current_leaders(S.rank_filter(overview))
 
 
 def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return S.rank_movement(active_snapshots(spark, folder), S.latest_active_poll(t.division_stats, t.division))
+    return S.rank_movement(S.latest_snapshots(t.division_stats, t.division, minutes_before=(0, 60)), S.latest_active_poll(t.division_stats, t.division))
 
 
 def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +101,7 @@ def stale_active_divisions(spark: SparkSession, folder: str) -> DataFrame:
 def approx_trophy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     latest = S.latest_active_poll(t.division_stats, t.division)
-    return S.approx_trophy_quantiles(active_snapshots(spark, folder), latest=latest)
+    return S.approx_trophy_quantiles(S.latest_snapshots(t.division_stats, t.division), latest=latest)
 
 
 def approx_daily_active_players(spark: SparkSession, folder: str) -> DataFrame:

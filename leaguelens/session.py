@@ -21,7 +21,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # MIN/MAX/COUNT over Parquet answered from file footers (used for the next free id).
+    # Lets MIN, MAX and COUNT over unfiltered Parquet columns be answered from file footers.
     "spark.sql.parquet.aggregatePushdown": "true",
 }
 
@@ -56,6 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    root = root or sc.getCheckpointDir()
     if root is None:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

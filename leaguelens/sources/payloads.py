@@ -19,7 +19,9 @@ from leaguelens.functions import epoch_seconds_to_ts, first_capture, html_unesca
 WEEK_SECONDS = 7 * 24 * 3600
 
 _CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def _envelope(field: str) -> T.StructType:
@@ -28,7 +30,15 @@ def _envelope(field: str) -> T.StructType:
 
 
 def _parsed(body: Column, schema: T.StructType) -> Column:
-    return F.from_json(body, schema, _PARSE_OPTIONS)
+    """The body's object; NULL unless the whole body is one JSON object.
+
+    The parser stops after the first value, so the body is read as the only
+    element of a list, where anything after it is an error.
+    """
+    wrapped = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"only":['), body, F.lit("]}")), wrapped, _PARSE_OPTIONS)
+    whole = lambda p: F.when(p[_CORRUPT].isNull() & (F.size(p["only"]) == 1), F.get(p["only"], 0))
+    return let(parsed, whole)
 
 
 def _is_json(parsed: Column) -> Column:
@@ -142,9 +152,12 @@ def division_rejects(payloads: DataFrame) -> DataFrame:
 
 # Attributes of one start tag, with quoted values that may hold any character but their quote.
 _ATTRS = r"""(?:\s+[^\s"'<>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'<>]+))?)*"""
-_START_TAG = r"<[A-Za-z][A-Za-z0-9]*(" + _ATTRS + r")\s*/?>"
-_DIVISION_ID = r"""\sid\s*=\s*(?:"leagues-division"|'leagues-division'|leagues-division(?:\s|$))"""
-_DATA_JSON = r"""\sdata-json\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+# Comments, scripts and styles are taken whole, so tags written inside them are not found.
+_START_TAG = (
+    r"(?s)<!--.*?(?:-->|$)|<(?i:script)\b.*?</(?i:script)|<(?i:style)\b.*?</(?i:style)|<[A-Za-z][A-Za-z0-9-]*(" + _ATTRS + r")\s*/?>"
+)
+_DIVISION_ID = r"""\s(?i:id)\s*=\s*(?:"leagues-division"|'leagues-division'|leagues-division(?:\s|$))"""
+_DATA_JSON = r"""\s(?i:data-json)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 _STANDINGS_ENVELOPE = T.StructType([
     T.StructField("divisionData", T.StructType([T.StructField("standings", T.StringType())])),

@@ -15,6 +15,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leaguelens import schemas
 
@@ -108,6 +110,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def first_games(candidates: DataFrame) -> DataFrame:
+    """One row per game id: the earliest fetch, then the smallest name, then division."""
+    fields = [c for c in candidates.columns if c != "id"]
+    best = F.min_by(F.struct(*fields), F.struct("fetched_at", "username", "division"))
+    return candidates.groupBy("id").agg(best.alias("_g")).select("id", "_g.*")
+
+
 class LeagueStore:
     """Writable league tables under ``root``, optionally on top of a read-only ``seed`` folder.
 
@@ -140,6 +149,8 @@ class LeagueStore:
     def read(self, name: str) -> DataFrame:
         """Current content of table ``name``."""
         schema = schemas.TABLES[name]
+        if name == "games":
+            return self.read_seed(name).unionByName(self.read_appended(name))
         if name not in self.APPEND_ONLY:
             versions = self._versions(name)
             if versions:
@@ -158,10 +169,26 @@ class LeagueStore:
         """Append rows to an append-only table; the write is one job."""
         if name not in self.APPEND_ONLY:
             raise ValueError(f"{name} is not append-only")
-        df.select(*schemas.TABLES[name].fieldNames()).write.mode("append").parquet(
+        fetched = ["fetched_at"] if name == "games" else []
+        df.select(*schemas.TABLES[name].fieldNames(), *fetched).write.mode("append").parquet(
             self._appended_path(name)
         )
 
+    def read_seed(self, name: str) -> DataFrame:
+        """Table ``name`` as it was before this store; empty without a seed."""
+        path = self._seed_path(name)
+        return read_table(self.spark, path, name) if path else self.spark.createDataFrame([], schemas.TABLES[name])
+
+    def read_game_log(self) -> DataFrame:
+        """Every game row loaded into this store, with the fetch time of its archive.
+
+        A better candidate for a stored game is appended, not written over it, and
+        readers take the best row of each id.
+        """
+        schema = T.StructType([*schemas.TABLES["games"].fields, T.StructField("fetched_at", T.TimestampNTZType())])
+        path = self._appended_path("games")
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Write a new version of a replaced table and return its number."""
         versions = self._versions(name)
@@ -180,6 +207,7 @@ class LeagueStore:
             "id string, level string, description string, start_time timestamp_ntz, "
             "end_time timestamp_ntz, is_active boolean, fetched_at timestamp_ntz, body string"
         ),
+        "next_id": "next_id bigint",
         "poll_counts": (
             "division string, window_start timestamp_ntz, n_pages bigint, n_decoded bigint, n_entries bigint"
         ),
@@ -205,13 +233,18 @@ class LeagueStore:
 
     def read_appended(self, name: str) -> DataFrame:
         """Only the rows appended to ``name`` in this store, without the seed rows."""
+        if name == "games":
+            return first_games(self.read_game_log()).select(*schemas.TABLES[name].fieldNames())
         p = self._appended_path(name)
         if not path_exists(self.spark, p):
             return self.spark.createDataFrame([], schemas.TABLES[name])
         return read_table(self.spark, p, name)
 
     def quarantine(self, rejects: DataFrame) -> None:
-        """Keep undecodable payload rows (``kind, url, fetched_at``) for inspection."""
+        """Keep undecodable payload rows (``kind, url, fetched_at``) for inspection, each once however often it is loaded."""
+        known = self.rejects().toDF("_kind", "_url", "_at")
+        same = F.col("kind").eqNullSafe(F.col("_kind")) & F.col("url").eqNullSafe(F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_at"))
+        rejects = rejects.join(known, same, "left_anti")
         rejects.write.mode("append").parquet(f"{self.root}/payload_rejects.parquet")
 
     def rejects(self) -> DataFrame:

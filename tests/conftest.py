@@ -8,9 +8,6 @@ import pytest
 
 from leaguelens.session import build_session
 
-TABLES = ["division", "division_stats", "games", "opening", "division_payloads", "standings_pages", "game_archives"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[*]", app_name="leaguelens-tests", **{"spark.sql.shuffle.partitions": "8"})
@@ -25,26 +22,3 @@ def data_root() -> str:
     if not root:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the test tables")
     return root.rstrip("/")
-
-
-def duck(folder: str):
-    """A DuckDB connection with the tables of ``folder`` as views named after them."""
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def rows(df_rows, digits: int = 6) -> list:
-    """Rows as sortable tuples, floats rounded and lists made hashable."""
-
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, digits)
-        if isinstance(v, list):
-            return tuple(v)
-        return v
-
-    return sorted((tuple(norm(x) for x in r) for r in df_rows), key=repr)

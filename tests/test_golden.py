@@ -63,7 +63,7 @@ def test_overview_offsets_downtime_and_flag(spark):
         (t(10, 15), "1", "a", 100, 21), (t(10, 20), "1", "a", 110, 21), (t(11, 0), "1", "a", 130, 20),
         (t(10, 0), "1", "b", 5, 30),
     ])
-    snaps = S.keyed_snapshots(s, divisions(spark))
+    snaps = S.active_snapshots(s, divisions(spark))
     allrows = {(r.username, r.ts): r for r in S.standings_overview_all(snaps).collect()}
     last = allrows[("a", t(12, 0))]
     assert (last.downtime, last.delta_60min, last.downtime_1d, last.is_most_recent) == (0, 30, 5, 1)
@@ -79,7 +79,7 @@ def test_overview_offsets_downtime_and_flag(spark):
 def test_rolling_downtime_is_row_based(spark):
     start = dt.datetime(2022, 2, 6)
     s = stats(spark, [(start + dt.timedelta(minutes=5 * i), "1", "a", 7, 1) for i in range(600)])
-    rows = S.standings_overview_all(S.keyed_snapshots(s, divisions(spark))).orderBy("ts").collect()
+    rows = S.standings_overview_all(S.active_snapshots(s, divisions(spark))).orderBy("ts").collect()
     last = rows[-1]
     assert (last.downtime_1d, last.downtime_2d) == (1445, 2885)
     assert (last.delta_60min, last.delta_1d, last.delta_2d) == (0, 0, 0)

@@ -7,7 +7,7 @@ import glob
 
 import duckdb
 import payload_model as M
-from conftest import rows
+from table_rows import rows
 
 from leaguelens import schemas
 from leaguelens.plans import export as X
@@ -169,7 +169,7 @@ def test_export_file_keeps_row_order(spark, data_root):
     t = LeagueTables(spark, folder)
     from leaguelens.operators import standings as S
 
-    overview = S.standings_overview(S.keyed_snapshots(t.division_stats, t.division))
+    overview = S.standings_overview(S.active_snapshots(t.division_stats, t.division))
     X.write_extract(X.standings_extract(spark.createDataFrame([], overview.schema)), root)
     path = X.write_extract(X.standings_extract(overview), root)
     assert X.current_extract_path(spark, root) == path

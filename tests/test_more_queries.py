@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import payload_model as M
 import pytest
-from conftest import rows
+from table_rows import rows
 
 from leaguelens.plans import export as X
 from leaguelens.plans import jobs, models

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import payload_model as M
 import pytest
-from conftest import rows
+from table_rows import rows
 
 from leaguelens.plans import models
 

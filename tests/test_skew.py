@@ -1,54 +1,29 @@
-"""Hot groups take a split plan that must give exactly the ordinary plan's result."""
+"""Windows cut into days must give exactly what one window per player gives."""
 
 from __future__ import annotations
 
 import pytest
-from conftest import rows
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+from table_rows import rows
 
-from leaguelens.operators import standings as S
+from leaguelens.operators.games import player_games
+from leaguelens.operators.skew import chunked_previous, chunked_running_sum
 from leaguelens.sources.tables import LeagueTables
 
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_split_plans_match_single_task_plans(spark, data_root, dataset):
-    t = LeagueTables(spark, f"{data_root}/{dataset}")
-    for build in (S.active_snapshots, S.overview_from_polls):
-        ordinary = build(t.division_stats, t.division, hot_group_rows=None)
-        every_group_hot = build(t.division_stats, t.division, hot_group_rows=0)
-        assert rows(ordinary.collect()) == rows(every_group_hot.collect())
+KEYS = ["username", "division"]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_split_game_windows_match(spark, data_root, dataset):
-    from leaguelens.operators import games as G
-
+def test_chunked_windows_match_plain_windows(spark, data_root, dataset):
     t = LeagueTables(spark, f"{data_root}/{dataset}")
-    pg = G.player_games(t.games, t.opening)
-    for build in (
-        lambda h: G.game_durations(pg, hot_group_rows=h),
-        lambda h: G.game_sessions(pg, hot_group_rows=h),
-        lambda h: G.win_streaks(pg, t.division, hot_group_rows=h),
-        lambda h: G.win_streaks(pg, t.division, wins_only=True, hot_group_rows=h),
-    ):
-        assert rows(build(None).collect()) == rows(build(0).collect())
+    games = player_games(t.games, t.opening).select(*KEYS, "id", "end_time", "user_rating")
+    by_day = games.withColumn("day", F.to_date("end_time"))
+    order = Window.partitionBy(*KEYS).orderBy("end_time", "id")
 
+    previous = chunked_previous(by_day, KEYS, "day", ["end_time", "id"], "end_time", "seen").drop("day")
+    assert rows(previous.select(*games.columns, "seen").collect()) == rows(games.withColumn("seen", F.lag("end_time").over(order)).collect())
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_split_downtime_periods_match(spark, data_root, dataset):
-    t = LeagueTables(spark, f"{data_root}/{dataset}")
-    overview = S.overview_from_polls(t.division_stats, t.division)
-    assert rows(S.downtime_periods(overview, hot_group_rows=None).collect()) == rows(
-        S.downtime_periods(overview, hot_group_rows=0).collect()
-    )
-
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_split_overview_over_any_snapshots_matches(spark, data_root, dataset):
-    from leaguelens.operators import repair as R
-
-    t = LeagueTables(spark, f"{data_root}/{dataset}")
-    snaps = S.active_snapshots(t.division_stats, t.division)
-    repaired = R.repaired_snapshots(snaps, R.fill_gaps_from_polls(t.division_stats, t.division))
-    assert rows(S.standings_overview_all(repaired, hot_group_rows=None).collect()) == rows(
-        S.standings_overview_all(repaired, hot_group_rows=0).collect()
-    )
+    summed = chunked_running_sum(by_day, KEYS, "day", ["end_time", "id"], F.col("user_rating"), "sum").drop("day")
+    running = F.sum("user_rating").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    assert rows(summed.select(*games.columns, "sum").collect()) == rows(games.withColumn("sum", running).collect())
