@@ -30,6 +30,8 @@ MINHASHES = 2 * HALVES * DEPTH
 SKETCH_AGREES = 17
 # Shingles that one comparing task holds.
 GROUP_SHINGLES = 1_500_000
+# Id buckets that tell tasks which texts are compared, at most 8 MB of numbers.
+ID_BUCKETS = 1 << 21
 
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, second array<long>, sketch binary"
 
@@ -185,7 +187,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     small = near.filter("blocks <= 2").select("id", F.lit(None).cast("long").alias("part"), F.expr(f"pmod(xxhash64(component), {packs})").alias("p"), F.lit(0).cast("long").alias("q"))
     large = near.filter("blocks > 2").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).filter("other != block")
     large = large.select("id", F.col("component").alias("part"), F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
+    # Texts without a partner are dropped before the shuffle: a bounded set of id
+    # buckets goes to every task, and only texts in those buckets are sent on.
+    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int")
+    needed = near.select(bucket(F.col("id")).alias("bucket")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = texts.join(F.broadcast(needed), bucket(F.col("doc_id")) == F.col("bucket"), "left_semi")
     texts = texts.join(small.unionByName(large), F.col("doc_id") == F.col("id")).drop("id")
     linked = connected_components(_compare(texts, shingle_words, percent))
 
