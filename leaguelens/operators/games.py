@@ -286,3 +286,52 @@ def score_per_game(snapshots: DataFrame, games: DataFrame) -> DataFrame:
         "division", "username", "gain", n.alias("games"),
         F.when(n > 0, F.col("gain").cast("double") / n).alias("points_per_game"),
     )
+
+
+def archived_player_games(decoded: DataFrame, *fields: str) -> DataFrame:
+    """``player, id, color, result, opponent_result, opponent_rating`` and ``fields`` of each archived game.
+
+    A game counts once for each player whose archives hold it, by the copy fetched
+    last.  Names are compared after case folding; games without the player on
+    either side are dropped.
+    """
+    kept = ["white_username", "white_rating", "white_result", "black_username", "black_rating", "black_result", *fields]
+    last = decoded.groupBy(casefold(F.col("username")).alias("player"), "id").agg(F.max_by(F.struct(*kept), "fetched_at").alias("_g"))
+    g = last.select("player", "id", "_g.*")
+    color = F.when(casefold(F.col("white_username")) == F.col("player"), "white").when(casefold(F.col("black_username")) == F.col("player"), "black")
+    g = g.withColumn("color", color).filter("color IS NOT NULL")
+    side = lambda own, other: F.when(F.col("color") == "white", F.col(own)).otherwise(F.col(other))
+    return g.select(
+        "player", "id", "color", side("white_result", "black_result").alias("result"), side("black_result", "white_result").alias("opponent_result"),
+        side("black_rating", "white_rating").alias("opponent_rating"), *fields)
+
+
+def rival_openings(decoded: DataFrame, openings: DataFrame) -> DataFrame:
+    """What each archived player plays with either colour in standard chess, and how it goes."""
+    g = archived_player_games(decoded, "rules", "opening_code").filter(F.col("rules") == "chess")
+    g = g.join(opening_lookup(openings), F.col("opening_code") == F.col("code"), "left")
+    won = F.coalesce(F.col("result") == "win", F.lit(False))
+    lost = ~won & F.coalesce(F.col("opponent_result") == "win", F.lit(False))
+    return g.groupBy("player", "color", "opening_short").agg(
+        F.count(F.lit(1)).alias("n_games"), F.count_if(won).alias("wins"), F.count_if(~won & ~lost).alias("draws"),
+        F.count_if(lost).alias("losses"), F.avg("opponent_rating").alias("opponent_rating"),
+    )
+
+
+def wins_per_hour(decoded: DataFrame) -> DataFrame:
+    """Wins per hour of both sides' thinking time, per archived player and time control.
+
+    ``decoded`` carries ``clocks``.  A side uses its base time and increments less
+    what its last clock shows; games without a clock for both sides, or with
+    another form of time control, are left out.
+    """
+    g = archived_player_games(decoded, "time_control", "clocks")
+    g = g.filter(F.col("time_control").rlike(r"^[0-9]{1,9}(\+[0-9]{1,9})?$") & (F.col("clocks.n") >= 2))
+    parts = F.split("time_control", r"\+")
+    base, increment = parts[0].cast("bigint"), F.coalesce(F.get(parts, 1).cast("bigint"), F.lit(0))
+    g = g.withColumn("_used", (2 * base + increment * F.col("clocks.n")).cast("decimal(20,6)") - F.col("clocks.left"))
+    g = g.groupBy("player", "time_control").agg(
+        F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("result") == "win").alias("wins"),
+        (F.sum("_used").cast("double") / 3600).alias("hours"),
+    )
+    return g.withColumn("wins_per_hour", F.when(F.col("hours") != 0, F.col("wins") / F.col("hours")))

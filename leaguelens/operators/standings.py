@@ -22,6 +22,7 @@ from leaguelens.functions import (
     floor_to_minute,
     minutes_since_epoch,
     to_local,
+    to_utc,
 )
 from leaguelens.operators.skew import null_safe_join
 
@@ -87,11 +88,21 @@ def latest_snapshots(
 
     Raw polls of other minutes are dropped before anything is shuffled by player.
     """
-    polls = active_polls(stats, divisions)
+    near = _polls_with_age(stats, divisions).filter(F.col("_age").isin(list(minutes_before)))
+    return latest_in_minute(near, zone).select(*SNAPSHOT_COLUMNS)
+
+
+def recent_snapshots(stats: DataFrame, divisions: DataFrame, minutes: int, zone: str = LOCAL_ZONE) -> DataFrame:
+    """``active_snapshots`` of at most so many minutes before each division's latest poll."""
+    near = _polls_with_age(stats, divisions).filter(F.col("_age") <= minutes)
+    return latest_in_minute(near, zone).select(*SNAPSHOT_COLUMNS)
+
+
+def _polls_with_age(stats: DataFrame, divisions: DataFrame) -> DataFrame:
+    """``active_polls`` with ``_age``, the minutes from a poll to its division's latest one."""
     latest = keep_active(stats.select("division", "ts"), divisions).groupBy("division").agg(F.max("ts").alias("_last"))
     last = latest.select("division", minutes_since_epoch(floor_to_minute(F.col("_last"))).alias("_last_m"))
-    near = polls.join(last, "division").filter((F.col("_last_m") - F.col("_m")).isin(list(minutes_before)))
-    return latest_in_minute(near, zone).select(*SNAPSHOT_COLUMNS)
+    return active_polls(stats, divisions).join(last, "division").withColumn("_age", F.col("_last_m") - F.col("_m"))
 
 
 def poll_times(stats: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -266,6 +277,67 @@ def final_standings(stats: DataFrame) -> DataFrame:
     ).select("division", "username", "ts", "trophy", "ranking")
 
 
+def division_lifecycle(divisions: DataFrame, stats: DataFrame, games: DataFrame) -> DataFrame:
+    """First and last poll and game of every division, and who won it once its week is over.
+
+    A week is over when the polls of any division go beyond it.
+    """
+    polls = stats.groupBy("division").agg(F.min("ts").alias("first_poll"), F.max("ts").alias("last_poll"))
+    played = games.groupBy("division").agg(F.min("end_time").alias("first_game"), F.max("end_time").alias("last_game"))
+    best = F.min_by(F.struct("username", "trophy"), F.struct("ranking", F.col("username").isNull(), "username"))
+    winners = final_standings(stats).groupBy("division").agg(best.alias("_winner"))
+    over = F.col("_week_end") < stats.select(F.max("ts")).scalar()
+    d = divisions.select(F.col("id").alias("division"), F.col("end_time").alias("_week_end"))
+    d = d.join(polls, "division", "left").join(played, "division", "left").join(winners, "division", "left")
+    return d.select(
+        "division", "first_poll", "last_poll", "first_game", "last_game",
+        F.when(over, F.col("_winner.username")).alias("winner"), F.when(over, F.col("_winner.trophy")).alias("winner_trophy"),
+    )
+
+
+def promotion_zones(latest: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Players of each division's latest poll who would be promoted or demoted; in a small division, both.
+
+    ``sizes`` holds ``division, promotion, demotion``; divisions without a row there are left out.
+    """
+    lowest = latest.groupBy("division").agg(F.max("ranking").cast("bigint").alias("_lowest"))
+    s = latest.join(lowest, "division").join(sizes, "division")
+    zones = F.array_compact(F.array(
+        F.when(F.col("ranking") <= F.col("promotion"), F.lit("promotion")),
+        F.when(F.col("ranking") > F.col("_lowest") - F.col("demotion"), F.lit("demotion")),
+    ))
+    return s.select("division", "username", F.explode(zones).alias("zone"), "ts", "trophy", "ranking")
+
+
+def title_race(last_day: DataFrame, divisions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Distance to the lead, and the score and place each player is heading for at the last day's pace.
+
+    ``last_day`` holds the snapshots of the 24 hours up to each division's latest
+    poll.  Players seen only once have no pace and no projection.
+    """
+    ends = divisions.select(F.col("id").alias("division"), F.col("end_time").alias("_week_end"))
+    players = last_day.groupBy("division", "username").agg(
+        F.max_by(F.struct("ts", "trophy", "ranking"), "ts").alias("_now"), F.min_by(F.struct("ts", "trophy"), "ts").alias("_then"))
+    s = players.join(latest_poll(last_day), "division").filter(F.col("_now.ts") == F.col("_latest")).join(ends, "division")
+    left = F.greatest(F.lit(0), F.timestamp_diff("MINUTE", to_utc(F.col("_latest"), zone), F.col("_week_end")))
+    s = s.select(
+        "division", "username", "_now.ts", "_now.trophy", "_now.ranking", left.cast("bigint").alias("minutes_left"),
+        (F.col("_now.trophy") - F.col("_then.trophy")).cast("bigint").alias("_gain"),
+        F.nullif(F.timestamp_diff("MINUTE", F.col("_then.ts"), F.col("_now.ts")), F.lit(0)).alias("_covered"),
+    )
+    gained = F.col("_gain") * F.col("minutes_left")
+    s = s.withColumn("projected_trophy", F.col("trophy") + F.call_function("div", gained - F.pmod(gained, F.col("_covered")), F.col("_covered")))
+    # Places are counted over distinct scores, which are far fewer than a division's players.
+    scores = s.filter("projected_trophy IS NOT NULL").groupBy("division", "projected_trophy").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("division").orderBy(F.desc("projected_trophy")).rowsBetween(Window.unboundedPreceding, -1)
+    scores = scores.withColumn("projected_ranking", F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).drop("_n")
+    lead = s.groupBy("division").agg(F.max("trophy").alias("_lead"))
+    return s.join(lead, "division").join(scores, ["division", "projected_trophy"], "left").select(
+        "division", "username", "ts", "trophy", "ranking", (F.col("_lead") - F.col("trophy")).cast("int").alias("behind"),
+        "minutes_left", "projected_trophy", "projected_ranking",
+    )
+
+
 def player_league_history(final: DataFrame, divisions: DataFrame) -> DataFrame:
     """Final standings per player across weeks, names folded to follow case changes."""
     d = divisions.select(F.col("id").alias("division"), "level", "start_time")

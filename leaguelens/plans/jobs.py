@@ -48,6 +48,39 @@ def load_league_data(spark: SparkSession, folder: str, only: str | None = None)
     return L.load_league_data(store, t.division_payloads, t.standings_pages, t.game_archives, only)
 
 
+BASE_RELATIONS = ("division", "division_stats", "games")
+DERIVED_RELATIONS = ("active_stats_rounded_time", "division_stats_overview", "division_games", "win_streaks")
+
+
+def full_league_run(spark: SparkSession, folder: str, target: str | None = None, only: str | None = None) -> DataFrame:
+    """Load everything landed, rebuild, check and publish the models, and replace the dashboard export.
+
+    Everything is written under ``target``, a new folder by default, and a later
+    run on the same ``target`` goes on from there.  ``only`` is as for
+    ``load_league_data``.  Returns each relation's rows and how many were added;
+    ``open_league_run`` gives the relations their names in another session.
+    """
+    configure(spark)
+    target = (target or new_work_dir(spark, "league")).rstrip("/")
+    store, t = LeagueStore(spark, f"{target}/store", seed=folder), LeagueTables(spark, folder)
+    before = {name: store.read(name).count() for name in BASE_RELATIONS}
+    L.load_league_data(store, t.division_payloads, t.standings_pages, t.game_archives, only)
+    X.publish_next(*(store.read(name) for name in BASE_RELATIONS), t.opening, f"{target}/models")
+    open_league_run(spark, folder, target)
+    X.write_extract(X.standings_extract(spark.table("division_stats_overview")), f"{target}/standings_extract")
+    counts = [(name, spark.table(name).count()) for name in (*BASE_RELATIONS, *DERIVED_RELATIONS)]
+    report = [(name, n, n - before[name] if name in before else None) for name, n in counts]
+    return spark.createDataFrame(report, "relation string, n_rows bigint, n_added bigint")
+
+
+def open_league_run(spark: SparkSession, folder: str, target: str) -> None:
+    """Make the relations of the last ``full_league_run`` on ``target`` queryable by name in this session."""
+    store = LeagueStore(spark, f"{target}/store", seed=folder)
+    for name in BASE_RELATIONS:
+        store.read(name).createOrReplaceTempView(name)
+    X.open_published(spark, X.current_models_path(spark, f"{target}/models"))
+
+
 def repair_standings_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missed polls of active divisions and append the new rows to the polls table."""
     store, _ = _store(spark, folder, "repair")

@@ -61,6 +61,21 @@ def final_standings(spark: SparkSession, folder: str) -> DataFrame:
     return S.final_standings(_tables(spark, folder).division_stats)
 
 
+def division_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return S.division_lifecycle(t.division, t.division_stats, t.games)
+
+
+def promotion_zones(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return S.promotion_zones(S.latest_snapshots(t.division_stats, t.division), P.zone_sizes(t.division_payloads))
+
+
+def title_race(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return S.title_race(S.recent_snapshots(t.division_stats, t.division, minutes=24 * 60), t.division)
+
+
 def player_league_history(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return S.player_league_history(S.final_standings(t.division_stats), t.division)
@@ -238,6 +253,14 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return P.payload_rejects(t.division_payloads, t.standings_pages, t.game_archives)
 
 
+def rival_openings(spark: SparkSession, folder: str) -> DataFrame:
+    return G.rival_openings(decode_games(spark, folder), _tables(spark, folder).opening)
+
+
+def wins_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return G.wins_per_hour(P.decode_games(_tables(spark, folder).game_archives, clocks=True))
+
+
 def opening_tags(spark: SparkSession, folder: str) -> DataFrame:
     return P.opening_tags(decode_games(spark, folder))
 

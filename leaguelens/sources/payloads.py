@@ -67,6 +67,8 @@ _DIVISION = T.StructType([
     T.StructField("year", T.StringType()),
     T.StructField("week", T.StringType()),
     T.StructField("inProgress", T.StringType()),
+    T.StructField("promotionZone", T.StringType()),
+    T.StructField("demotionZone", T.StringType()),
     T.StructField("league", T.StructType([
         T.StructField("code", T.StringType()), T.StructField("name", T.StringType()),
     ])),
@@ -97,6 +99,7 @@ def _division_parts(payloads: DataFrame) -> DataFrame:
             F.coalesce(~ok & ~no_league, F.lit(True)).alias("reject"),
             d["name"].alias("name"), end.alias("end"), active.alias("active"),
             d["year"].alias("year"), d["week"].alias("week"), d["league"].alias("league"),
+            d["promotionZone"].alias("promotion"), d["demotionZone"].alias("demotion"),
         )
 
     return payloads.withColumn("_d", let(_parsed(F.col("body"), _envelope("division")), decode))
@@ -137,6 +140,18 @@ def division_fields_with_body(payloads: DataFrame) -> DataFrame:
     )
 
 
+def zone_sizes(payloads: DataFrame) -> DataFrame:
+    """Per division id, how many players are promoted and demoted, by its latest payload.
+
+    Payloads fetched at the same time are ordered by body; a size that is missing
+    or not an integer is 0.
+    """
+    p = _division_parts(payloads).filter(F.col("_d.ok"))
+    size = lambda c: F.coalesce(int_valued(F.col(f"_d.{c}")), F.lit(0)).alias(c)
+    latest = F.max_by(F.struct(size("promotion"), size("demotion")), F.struct("fetched_at", "body"))
+    return p.groupBy(F.substring(F.col("_d.name"), 2, 1 << 30).alias("division")).agg(latest.alias("_s")).select("division", "_s.*")
+
+
 def division_rejects(payloads: DataFrame) -> DataFrame:
     """Division responses that are not JSON or describe a division incompletely.
 
@@ -276,6 +291,8 @@ _ARCHIVE = T.StructType([
 ECO_TAG = r'\[ECO "(.*)"\]'
 # First ECOUrl tag; the opening slug is what follows '/openings/'.
 ECO_URL_TAG = r'\[ECOUrl "[^"\n]*?/openings/(.*)"\]'
+# Clock left after a move: hours, minutes and seconds, with or without a fraction.
+CLOCK = r"\[%clk (\d{1,4}):(\d{1,2}):(\d{1,2}(?:\.\d{1,6})?)\]"
 # The player of an archive address: the segment after '/player/'.
 ARCHIVE_PLAYER = r"/player/([^/]*)/"
 
@@ -290,6 +307,17 @@ def opening_name(pgn: Column) -> Column:
     return F.replace(first_capture(pgn, ECO_URL_TAG), F.lit("-"), F.lit(" "))
 
 
+def last_clocks(pgn: Column) -> Column:
+    """``(n, left)``: how many clocks the moves carry, and the last two added up in seconds.
+
+    Clocks belong to both sides in turn, so the last two are each side's last one.
+    """
+    part = lambda group: F.slice(F.reverse(F.regexp_extract_all(pgn, F.lit(CLOCK), F.lit(group))), 1, 2)
+    total = lambda group: F.aggregate(part(group), F.lit(0).cast("decimal(20,6)"), lambda a, x: (a + x.cast("decimal(12,6)")).cast("decimal(20,6)"))
+    left = (total(1) * 3600 + total(2) * 60 + total(3)).cast("decimal(20,6)")
+    return F.struct(F.regexp_count(pgn, F.lit(CLOCK)).alias("n"), left.alias("left"))
+
+
 def archive_player(url: Column) -> Column:
     return first_capture(url, ARCHIVE_PLAYER)
 
@@ -319,8 +347,8 @@ def parsed_archives(archives: DataFrame) -> DataFrame:
     return _archive_parts(archives).select("url", "fetched_at", "_d")
 
 
-def decode_games(archives: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """One row per archived game of each decodable archive, repeats kept."""
+def decode_games(archives: DataFrame, parsed: DataFrame | None = None, clocks: bool = False) -> DataFrame:
+    """One row per archived game of each decodable archive, repeats kept; ``clocks`` adds its ``last_clocks``."""
     parsed = parsed if parsed is not None else _archive_parts(archives)
     p = parsed.select(
         "url", "fetched_at", F.explode(F.when(F.col("_d.ok"), F.col("_d.games"))).alias("_g")
@@ -343,6 +371,7 @@ def decode_games(archives: DataFrame, parsed: DataFrame | None = None) -> DataFr
         epoch_seconds_to_ts(int_valued(g["end_time"], "bigint")).alias("end_time"),
         opening_name(g["pgn"]).alias("opening"),
         opening_code(g["pgn"]).alias("opening_code"),
+        *([last_clocks(g["pgn"]).alias("clocks")] if clocks else []),
     )
 
 
