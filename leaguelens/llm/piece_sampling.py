@@ -83,7 +83,7 @@ def _arcs(model: PieceModel, chars: np.ndarray, stop: np.ndarray) -> tuple[np.nd
     ``stop`` holds for each character where its word ends.
     """
     starts, ends, pieces, logs = [], [], [], []
-    alive = np.arange(len(chars))
+    alive = np.arange(len(chars), dtype=np.int32)
     rolled = np.zeros(len(chars), np.uint64)
     for size in range(1, model.longest + 1):
         alive = alive[alive + size <= stop[alive]]
@@ -113,8 +113,8 @@ def sample_words(model: PieceModel, words: list[str], word_of: np.ndarray, seeds
     numbers from ``seeds[k]``.
     """
     joined = np.frombuffer(("\0" + "\0".join(words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    sizes = np.array([len(w) for w in words]) + 1
-    first = np.cumsum(sizes) - sizes
+    sizes = np.array([len(w) for w in words], np.int32) + np.int32(1)
+    first = np.cumsum(sizes, dtype=np.int32) - sizes
     chars = np.where(joined == SPACE, _OWN_MARK, joined)
     chars[first] = SPACE
     stop = np.repeat(first + sizes, sizes)
@@ -122,15 +122,17 @@ def sample_words(model: PieceModel, words: list[str], word_of: np.ndarray, seeds
 
     # Forward: nodes are character ends; a word's first node stands before its first
     # character.  Arcs of all words with the same distance from their start go together.
-    node_end = end - 1
-    order = np.argsort(node_end, kind="stable")
-    start, node_end, piece, log = start[order], node_end[order], piece[order], log[order]
+    end -= 1
+    order = np.argsort(end, kind="stable").astype(np.int32)
+    start, node_end, piece, log = start[order], end[order], piece[order], log[order]
+    del end, order, joined, stop
     base = np.repeat(first, sizes)
     distance = node_end - base[node_end]
     total = np.full(len(chars) + 1, -np.inf)
     reach = lambda at: np.where(at == base[at], 0.0, total[at - 1])
-    by_distance = np.argsort(distance.astype(np.uint16 if len(distance) and distance.max() < 1 << 16 else np.int64), kind="stable")
+    by_distance = np.argsort(distance.astype(np.uint16 if len(distance) and distance.max() < 1 << 16 else np.int32), kind="stable").astype(np.int32)
     cuts = np.concatenate([[0], np.cumsum(np.bincount(distance))])
+    del distance
     for a, b in zip(cuts[:-1], cuts[1:]):
         arcs = by_distance[a:b]
         if len(arcs):
@@ -141,13 +143,15 @@ def sample_words(model: PieceModel, words: list[str], word_of: np.ndarray, seeds
             total[node_end[arcs[heads]]] = top + np.log(np.add.reduceat(spread, heads))
     share = np.exp(reach(start) + log - total[node_end])
     heads = np.flatnonzero(np.diff(node_end, prepend=-1))
+    del log, by_distance, total
     inside = np.cumsum(share)
     inside -= np.repeat(inside[heads] - share[heads], np.diff(heads, append=len(share)))
-    first_arc, last_arc = np.zeros(len(chars), np.int64), np.zeros(len(chars), np.int64)
+    first_arc, last_arc = np.zeros(len(chars), np.int32), np.zeros(len(chars), np.int32)
     first_arc[node_end[heads]], last_arc[node_end[heads]] = heads, np.append(heads[1:], len(share)) - 1
 
     # Backward: all occurrences draw the piece that ends at their current node.
-    active = np.arange(len(word_of))
+    del share
+    active = np.arange(len(word_of), dtype=np.int32)
     at = (first + sizes - 1)[word_of]
     drawn, count = [], np.zeros(len(word_of), np.int64)
     while len(active):
