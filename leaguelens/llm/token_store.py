@@ -123,6 +123,16 @@ class WaveletMatrix:
 # Byte-level vocabularies write a byte that is no visible Latin-1 character as one
 # from U+0100 on, in order.
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+# Words of letters up to U+024F whose lower case is one letter for each.
+_LATIN = "^[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+$"
+
+
+def _in_order(flat: np.ndarray, size: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The pieces of ``flat``, ``size`` long each, put in a row as ``order`` names them."""
+    length = size[order]
+    ends = np.cumsum(length)
+    first = np.cumsum(size) - size
+    return flat[np.repeat(first[order] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class WordEncoder:
@@ -139,45 +149,52 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, list[int]] = {}
 
-    def _word(self, word: str) -> list[int]:
-        core = word.rstrip(".,")
-        # Latin letters are one piece to the tokenizer whose lower case and bytes are
-        # certain, so the merges can be asked for directly.
-        if core.isalpha() and (core.isascii() or max(core) < "\u0250" and "\u0130" not in core):
-            lower = core.lower()
-            ids = self.known.get(lower)
-            if ids is None:
-                letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = self.known[lower] = [t.id for t in self.tokenizer.model.tokenize(letters)]
-            if len(core) == len(word):
-                return ids
-            tail = word[len(core) :]
-            end = self.known.get(tail)
-            if end is None:
-                end = self.known[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
-            return ids + end
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.known[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _unit(self, text: str, latin: bool) -> list[int]:
+        """Ids of a word or a part of one, kept for later batches."""
+        if latin:
+            # Latin letters are one piece to the tokenizer whose bytes are certain, so
+            # the merges can be asked for directly.
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.known[text] = ids
         return ids
 
+    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and how many each has.
+
+        Latin words are lower-cased and parted from full stops and commas after
+        them, so their spellings share one entry; other words stay whole.
+        """
+        core = pc.ascii_rtrim(words, ".,")
+        latin = pc.match_substring_regex(core, _LATIN)
+        tails = pc.if_else(latin, pc.replace_substring_regex(words, r"^.*?([.,]*)$", r"\1"), "").dictionary_encode()
+        cores = pc.if_else(latin, pc.utf8_lower(core), words).dictionary_encode()
+        units = pa.concat_arrays([cores.dictionary, tails.dictionary])
+        texts = units.to_pylist()
+        spelled = list(map(self.known.get, texts))
+        direct = pc.match_substring_regex(units, _LATIN).to_pylist()
+        for i, ids in enumerate(spelled):
+            if ids is None:
+                spelled[i] = self._unit(texts[i], direct[i])
+        size = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        flat = np.fromiter(chain.from_iterable(spelled), np.uint32, int(size.sum()))
+        order = np.column_stack([np.asarray(cores.indices), np.asarray(tails.indices) + len(cores.dictionary)]).reshape(-1)
+        return _in_order(flat, size, order), size[order].reshape(-1, 2).sum(axis=1)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and where each starts (one more than texts)."""
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
         if len(self.known) > 400_000:
             self.known.clear()
-        spelled = [self._word(w) if w else [] for w in coded.dictionary.to_pylist()]
-        spelled.append([end_id])
-        size = np.array([len(s) for s in spelled])
-        flat = np.fromiter(chain.from_iterable(spelled), np.uint32, int(size.sum()))
-        first = np.cumsum(size) - size
+        flat, size = self._spell(coded.dictionary)
+        flat, size = np.append(flat, np.uint32(end_id)), np.append(size, 1)
         offsets = np.asarray(words.offsets).astype(np.int64) - words.offsets[0].as_py()
-        order = np.insert(np.asarray(coded.indices).astype(np.int64), offsets[1:], len(spelled) - 1)
-        length = size[order]
-        ends = np.cumsum(length)
-        ids = flat[np.repeat(first[order] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.concatenate([[0], ends])[offsets + np.arange(len(offsets))]
+        order = np.insert(np.asarray(coded.indices).astype(np.int64), offsets[1:], len(size) - 1)
+        ends = np.concatenate([[0], np.cumsum(size[order])])
+        return _in_order(flat, size, order), ends[offsets + np.arange(len(offsets))]
 
 
 @lru_cache(maxsize=2)
