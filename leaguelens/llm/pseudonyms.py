@@ -21,7 +21,11 @@ DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ANY = "|".join((EMAIL, SECRET, IP, DATE, SOCIAL, PHONE, CARD))
+# Digit groups of printed card numbers, longest first, the issuers' first digits, and
+# what may stand around a number that has other numbers next to it.
+CARD_GROUPS = ((4, 4, 4, 4, 3), (6, 13), (19,), (18,), (17,), (4, 4, 4, 4), (16,), (4, 6, 5), (15,), (4, 6, 4), (14,), (4, 4, 5), (4, 3, 3, 3), (13,))
+ISSUER, BEFORE_CARD, AFTER_CARD = r"(?=[3-6]|2[2-7]|81|9792)", r"(?<!\w)(?<!\d\.)(?<![A-Za-z_]-)", r"(?!\w|-[A-Za-z_])"
+ANY = "|".join((EMAIL, SECRET, IP, DATE, SOCIAL, PHONE))
 
 ROUNDS = 8
 # Days from 1900-01-01 to 2099-12-31, and their two factors.
@@ -89,7 +93,31 @@ def _card(key: str, card: Column) -> Column:
     digits = _digits(card)
     body = permute_digits(key, "card", F.substr(digits, F.lit(1), F.length(digits) - 1))
     whole = F.transform(F.array(body), lambda b: F.concat(b, F.pmod(-_check_sum(b, 1), F.lit(10)).cast("string")))[0]
-    return F.when(_check_sum(digits, 0) % 10 == 0, F.transform(F.array(whole), lambda d: _refill(card, d))[0]).otherwise(card)
+    return F.transform(F.array(whole), lambda d: _refill(card, d))[0]
+
+
+def _any_of(cards: Column) -> Column:
+    """A pattern for the card numbers in an array, which hold only digits, blanks and hyphens."""
+    return F.concat(F.lit(f"{BEFORE_CARD}(?:"), F.array_join(cards, "|"), F.lit(f"){AFTER_CARD}"))
+
+
+def card_numbers(text: Column) -> Column:
+    """The distinct card numbers in ``text`` whose check digit is right.
+
+    Numbers in a card's usual groups are found inside longer rows of numbers
+    too; other groupings count only where they stand alone.
+    """
+    right = lambda found: F.filter(found, lambda c: _check_sum(_digits(c), 0) % 10 == 0)
+    # A lookahead takes no text, so every group of digits is tried as the first.
+    usual = [F.regexp_extract_all(text, F.lit(BEFORE_CARD + ISSUER + "(?=(" + "[ -]".join(f"\\d{{{n}}}" for n in groups) + ")" + AFTER_CARD + ")"), F.lit(1))
+             for groups in CARD_GROUPS]
+
+    def with_others(cards: Column) -> Column:
+        rest = F.when(F.size(cards) > 0, F.regexp_replace(text, _any_of(cards), F.lit("_"))).otherwise(text)
+        return F.concat(cards, right(F.regexp_extract_all(rest, F.lit(CARD), F.lit(0))))
+
+    found = F.transform(F.array(right(F.array_distinct(F.concat(*usual)))), with_others)[0]
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.array_distinct(found)).otherwise(F.array().cast("array<string>"))
 
 
 def _phone(key: str, phone: Column) -> Column:
@@ -118,7 +146,7 @@ def _date(key: str, date: Column) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """What stands for one match of ``ANY``; numbers that fail their check are left as they are."""
+    """What stands for one match of ``ANY`` or one card number; dates out of range are left as they are."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     tag = lambda kind, value: F.concat(F.lit(f"<{kind}-"), F.substring(_keyed(key, kind, value), 1, 12), F.lit(">"))
     name = F.regexp_extract(found, r"^(?i:[a-z_-]+\s*[=:]\s*[\"']?)", 0)
@@ -140,6 +168,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     pseudonyms to the values they stand for.
     """
     text = F.col("text").cast("string")
-    between, found = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    joined = F.zip_with(between, found, lambda b, f: F.concat(b, F.when(f.isNull(), "").otherwise(pseudonym(f, key))))
-    return docs.withColumn("text", F.when(text.rlike("[0-9@=:]") & text.rlike(ANY), F.array_join(joined, "")).otherwise(text))
+
+    def replaced(pattern: Column) -> Column:
+        between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+        return F.array_join(F.zip_with(between, found, lambda b, f: F.concat(b, F.when(f.isNull(), "").otherwise(pseudonym(f, key)))), "")
+
+    # Only right card numbers are in the pattern, so wrong ones hide nothing that follows them.
+    pattern = F.transform(F.array(card_numbers(text)), lambda c: F.when(F.size(c) > 0, F.concat(_any_of(c), F.lit(f"|{ANY}"))).otherwise(ANY))
+    new = F.transform(pattern, lambda p: F.when(text.rlike(ANY) | (p != ANY), replaced(p)).otherwise(text))[0]
+    return docs.withColumn("text", F.when(text.rlike("[0-9@=:]"), new).otherwise(text))

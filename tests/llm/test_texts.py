@@ -51,6 +51,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[5].split()[1] == new[5].split()[3] and "abcdef" not in new[6]
 
 
+def replaced(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    return [r.text for r in sorted(pseudonyms.replace_personal_data(docs, "k").collect())]
+
+
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    # Made-up neighbours of a card number that is reserved for trials.
+    grouped, plain = "4111 1111 1111 1111", "4111111111111111"
+    texts = [grouped, f"{grouped} 12/27", f"{grouped} 123", plain, f"{plain} 123", f"12 {plain}", f"{plain}-123", f"{plain} 192.168.10.20", "4111111111111112 192.168.10.20", "1998 1999 2000 2001 2002 2003"]
+    new = replaced(spark, texts)
+    assert new[0] != grouped and new[1:3] == [f"{new[0]} 12/27", f"{new[0]} 123"]
+    assert new[3] != plain and new[4:7] == [f"{new[3]} 123", f"12 {new[3]}", f"{new[3]}-123"]
+    assert new[7].startswith(f"{new[3]} ") and "192.168.10.20" not in new[7] + new[8] and new[8].startswith("4111111111111112 ")
+    assert new[9] == texts[9]
+
+
 def test_permutation_is_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert digits.select(pseudonyms.permute_digits("k", "x", F.col("d"))).distinct().count() == 1000
