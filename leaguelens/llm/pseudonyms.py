@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
+SECRET_NAME = r"(?i:(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3})"
+ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
+# A quoted value ends at its closing quote, another one at white space, less the
+# brackets, quotes and stops that close the text around it.
 SECRET = (
-    r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'#$%&*!|]{6,200}"
-    r"|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
+    rf"(?<![A-Za-z]){SECRET_NAME}(?:\"(?:[^\"\\]|\\[\s\S]){{6,}}+(?=\")|'(?:[^'\\]|\\[\s\S]){{6,}}+(?=')|[\"']?[^\s\"']\S{{5,}}?(?=[\"')\]}}>.,;]{{0,4}}+(?:\s|$)))"
+    rf"|(?<![A-Za-z0-9]){ACCESS_KEY}")
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?![\w/-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
@@ -149,9 +153,9 @@ def pseudonym(found: Column, key: str) -> Column:
     """What stands for one match of ``ANY`` or one card number; dates out of range are left as they are."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     tag = lambda kind, value: F.concat(F.lit(f"<{kind}-"), F.substring(_keyed(key, kind, value), 1, 12), F.lit(">"))
-    name = F.regexp_extract(found, r"^(?i:[a-z_-]+\s*[=:]\s*[\"']?)", 0)
+    name = F.regexp_extract(found, rf"^{SECRET_NAME}[\"']?", 0)
     return (
-        F.when(whole(SECRET), F.concat(name, tag("secret", F.substr(found, F.length(name) + 1))))
+        F.when((name != "") | whole(ACCESS_KEY), F.concat(name, tag("secret", F.substr(found, F.length(name) + 1))))
         .when(found.contains("@"), tag("email", F.lower(found)))
         .when(whole(IP), _ip(key, found))
         .when(whole(DATE), _date(key, found))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -67,6 +68,17 @@ def test_card_numbers_are_found_beside_other_numbers(spark):
     assert new[9] == texts[9]
 
 
+def test_secrets_are_replaced_whole(spark):
+    # Made-up secrets.
+    long = "aB3$" * 70
+    texts = ["password=Tr0ub4dor&3xyz next", f"token={long} next", "pwd=ab!cd#12xyz", '{"password": "hunter2222"}', "secret: 'two words \\' more' next", "(password=hunter2222), next", 'token = "hunter2222"### next', 'password="" next']
+    new = replaced(spark, texts)
+    tag = r"<secret-[0-9a-f]{12}>"
+    forms = [f"password={tag} next", f"token={tag} next", f"pwd={tag}", f'{{"password": "{tag}"}}', f"secret: '{tag}' next", rf"\(password={tag}\), next", f'token = "{tag}"### next', 'password="" next']
+    assert [t for t, form in zip(new, forms) if not re.fullmatch(form, t)] == []
+    assert len({re.search(tag, new[i])[0] for i in (3, 5, 6)}) == 1
+
+
 def test_permutation_is_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert digits.select(pseudonyms.permute_digits("k", "x", F.col("d"))).distinct().count() == 1000
