@@ -21,8 +21,12 @@ SECRET = (
     rf"(?<![A-Za-z]){SECRET_NAME}(?:\"(?:[^\"\\]|\\[\s\S]){{6,}}+(?=\")|'(?:[^'\\]|\\[\s\S]){{6,}}+(?=')|[\"']?[^\s\"']\S{{5,}}?(?=[\"')\]}}>.,;]{{0,4}}+(?:\s|$)))"
     rf"|(?<![A-Za-z0-9]){ACCESS_KEY}")
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-DATE = r"(?<![\w/-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?![\w/-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
+DATE = (
+    r"(?<![\w/-])(?<!\d\.)(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]?\d/[0-3]?\d/(?:19|20)\d\d|[0-3]?\d\.[01]?\d\.(?:19|20)\d\d)(?![\w/-]|\.\d)")
+# An international number goes on over blanks until another kind of number begins.
+PHONE = (
+    r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+    rf"|(?<!\w)\+\d(?:[ ./()-]{{0,2}}(?!(?<= )(?:{IP}|{DATE}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}|\d{{4}}[ -]\d{{6}}[ -]|\d{{13}}))\d){{7,14}}(?!\w)")
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 # Digit groups of printed card numbers, longest first, the issuers' first digits, and
@@ -139,14 +143,27 @@ def _ip(key: str, ip: Column) -> Column:
 
 def _date(key: str, date: Column) -> Column:
     a, b = DAY_FACTORS
+    first = F.lit(FIRST_DAY).cast("date")
 
-    def moved(style: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(date, F.lit(style)), F.lit(FIRST_DAY).cast("date"))
+    def moved(day: Column) -> Column:
         pair = permute(key, "date", F.floor(day / b), day % b, F.lit(a), F.lit(b))
-        new = F.transform(F.array(pair), lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * b + p["r"]).cast("int")), style))[0]
-        return F.when(day.isNotNull(), new).otherwise(date)
-
-    return F.when(date.contains("/"), moved("dd/MM/yyyy")).otherwise(moved("yyyy-MM-dd"))
+        return F.transform(F.array(pair), lambda p: (p["l"] * b + p["r"]).cast("int"))[0]
+
+    def rewritten(style: str, otherwise: Column, late: bool = False) -> Column:
+        day = F.datediff(F.try_to_timestamp(date, F.lit(style)), first)
+        new = moved(day)
+        if late:
+            # Month first is only certain after the twelfth, so the new day must be late too:
+            # moving on until it is keeps different dates different.
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(64)), new, lambda d, _: F.when(F.dayofmonth(F.date_add(first, d)) > 12, d).otherwise(moved(d)))
+        return F.when(day.isNotNull(), F.transform(F.array(new), lambda d: F.date_format(F.date_add(first, d), style))[0]).otherwise(otherwise)
+
+    padded = date.rlike(r"^\d\d\D\d\d\D")
+    month_first = F.when(padded, rewritten("MM/dd/yyyy", date, late=True)).otherwise(rewritten("M/d/yyyy", date, late=True))
+    return (
+        F.when(date.contains("-"), rewritten("yyyy-MM-dd", date))
+        .when(date.contains("."), F.when(padded, rewritten("dd.MM.yyyy", date)).otherwise(rewritten("d.M.yyyy", date)))
+        .when(padded, rewritten("dd/MM/yyyy", month_first)).otherwise(rewritten("d/M/yyyy", month_first)))
 
 
 def pseudonym(found: Column, key: str) -> Column:

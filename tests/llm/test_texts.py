@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import re
@@ -79,6 +80,27 @@ def test_secrets_are_replaced_whole(spark):
     assert len({re.search(tag, new[i])[0] for i in (3, 5, 6)}) == 1
 
 
+def test_phone_numbers_and_dates_of_many_countries(spark):
+    # Made-up numbers and dates.
+    phones = ["+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+49 (0)30/1234567", "+1 212 555 0100"]
+    dates = ["24.12.1999", "12/25/1999", "25/12/1999", "3.7.1999", "7/31/1999", "1999-12-25"]
+    wrong = ["99.12.1999", "31.02.1999", "13/32/1999", "+12 34"]
+    new = replaced(spark, phones + dates + wrong + ["+33 6 12 34 56 78 24.12.1999"])
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert all(a != b and shape(a) == shape(b) and a[:3] == b[:3] for a, b in zip(phones, new))
+    day = lambda text, style: datetime.datetime.strptime(text, style)
+    moved = new[len(phones) :]
+    assert all(a != b for a, b in zip(dates, moved))
+    assert day(moved[1], "%m/%d/%Y") and int(moved[1][3:5]) > 12 and day(moved[0], "%d.%m.%Y") and day(moved[3], "%d.%m.%Y")
+    assert day(moved[2], "%d/%m/%Y") == day(moved[5], "%Y-%m-%d")
+    assert moved[len(dates) :] == [*wrong, f"{new[1]} {moved[0]}"]
+
+
+def test_month_first_dates_stay_different(spark):
+    days = spark.range(3000).select(F.date_format(F.expr("date_add(date'1990-01-01', int(id))"), "MM/dd/yyyy").alias("d")).filter("int(substr(d, 4, 2)) > 12")
+    assert days.select(pseudonyms.pseudonym(F.col("d"), "k")).distinct().count() == days.count()
+
+
 def test_permutation_is_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert digits.select(pseudonyms.permute_digits("k", "x", F.col("d"))).distinct().count() == 1000
