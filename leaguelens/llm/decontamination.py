@@ -2,9 +2,10 @@
 
 Texts are canonicalised to templates: numbers, names and units after a number
 become typed placeholders.  Windows of template words are joined by hash, so a
-question whose figures or names were replaced still meets its original.  A match
-counts only where the replaced values are consistent: one value stands for one
-other throughout.
+question whose figures or names were replaced still meets its original.  Such a
+match counts only where the replaced values are consistent: one value stands for
+one other throughout.  Windows with too few ordinary words are joined by their
+plain words, so exact copies are found however many numbers they hold.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from leaguelens.llm.shingles import mix
 from leaguelens.llm.storage import materialize
 
-# Template words of a window, how many of them are ordinary words at least, and the
-# fewest words of an item that can be told from chance.
-WINDOW, LITERALS, SHORTEST = 8, 4, 5
+# Words of a window, how many of them are ordinary words at least where others may
+# differ, and the fewest words of an item that is looked for inside sentences.
+WINDOW, LITERALS, SHORTEST = 8, 4, 3
 # Share of an item's windows that a document must hold.
 COVERAGE = 0.5
 # Slots of the filter that spares the shuffle of windows no benchmark has.
@@ -50,8 +51,8 @@ def _describe(word: str) -> tuple[str, int, bool]:
     return core.lower(), kind, word.rstrip("\"')").endswith((".", "!", "?", ":"))
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template hashes, value hashes and slot marks of all words, and where each text starts.
+def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hashes, value hashes, slot marks and sentence starts of all words, and where each text starts.
 
     A capitalised word is a name unless it opens a sentence; a unit is a slot
     only after a number.
@@ -70,41 +71,47 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     opens[starts[:-1][starts[:-1] < len(at)]] = True
     at, opens, starts = at[real], opens[real], before[starts]
     if not len(at):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool), starts
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool), opens, starts
     values = pd.util.hash_array(np.array([k[0] for k in known], object), categorize=False)[at]
     kind = np.array([k[1] for k in known], np.int8)[at]
     after_number = np.concatenate([[False], kind[:-1] == _NUMBER])
     slot = (kind == _NUMBER) | ((kind == _NAME) & ~opens) | ((kind == _UNIT) & after_number)
-    return np.where(slot, _PLACEHOLDERS[kind], values), values, slot, starts
+    return np.where(slot, _PLACEHOLDERS[kind], values), values, slot, opens, starts
 
 
-def windows(texts: pa.Array, size: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> dict[str, pa.Array]:
-    """Windows of ``size`` template words: row of the text, position, hash and slot values.
+def windows(words: tuple[np.ndarray, ...], size: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> dict[str, pa.Array]:
+    """Windows of ``size`` words of a ``template``: row of the text, position, hash, slot values, and whether values may differ.
 
-    Windows with too few ordinary words, and hashes not ``wanted``, are left out.
+    A window is a template if it has slots and enough ordinary words, and else
+    comes with its plain words and no slots.  Hashes not ``wanted`` are left out.
     """
-    hashes, values, slot, starts = template(texts)
-    n = len(hashes) - size + 1
-    if n <= 0:
-        found = np.empty(0, np.int64)
-        rolled = np.empty(0, np.uint64)
-        owner = found
-    else:
-        rolled = np.full(n, size, np.uint64)
+    hashes, values, slot, opens, starts = words
+    n = max(0, len(hashes) - size + 1)
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    inside = owner[:n] == owner[size - 1 :]
+    if size < SHORTEST:
+        # One or two words are a copy only where they are a whole sentence.
+        closes = np.append(opens, True)
+        closes[starts] = True
+        inside &= opens[:n] & closes[size:]
+    slots = np.concatenate([[0], np.cumsum(slot)])
+    slots = slots[size:] - slots[:n] if n else slots[:0]
+    loose = slots <= size - min(LITERALS, size)
+    found, rolled = [], []
+    for seed, parts, chosen in ((size, values, inside & ~(loose & (slots > 0))), (size + WINDOW, hashes, inside & loose & (slots > 0))):
+        hashed = np.full(n, seed, np.uint64)
         for k in range(size):
-            rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
-        rolled = mix(rolled)
-        owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        inside = owner[:n] == owner[size - 1 :]
-        slots = np.concatenate([[0], np.cumsum(slot)])
-        inside &= slots[size:] - slots[:n] <= size - min(LITERALS, size)
+            hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + parts[k : k + n]
+        hashed = mix(hashed)
         if wanted is not None:
-            inside &= wanted(rolled)
-        found = np.flatnonzero(inside)
-    held = [values[i : i + size][slot[i : i + size]].view(np.int64) for i in found]
+            chosen = chosen & wanted(hashed)
+        found.append(np.flatnonzero(chosen))
+        rolled.append(hashed[found[-1]])
+    held = [[]] * len(found[0]) + [values[i : i + size][slot[i : i + size]].view(np.int64) for i in found[1]]
+    at = np.concatenate(found)
     return {
-        "row": pa.array(owner[found]), "pos": pa.array(found - starts[owner[found]]), "hash": pa.array(rolled[found].view(np.int64)),
-        "slots": pa.array(held, pa.list_(pa.int64())),
+        "row": pa.array(owner[at]), "pos": pa.array(at - starts[owner[at]]), "hash": pa.array(np.concatenate(rolled).view(np.int64)),
+        "slots": pa.array(held, pa.list_(pa.int64())), "loose": pa.array(loose[at]),
     }
 
 
@@ -113,19 +120,20 @@ def _scan(rows: DataFrame, key: str, sizes: list[int], wanted: Callable[[np.ndar
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
+                words = template(part.column("text"))
                 for size in sizes:
-                    found = windows(part.column("text"), size, wanted)
+                    found = windows(words, size, wanted)
                     ids = part.column(key).take(found.pop("row"))
                     yield pa.RecordBatch.from_arrays([ids, pa.array([size] * len(ids), pa.int32()), *found.values()], names=[key, "size", *found])
 
     rows = rows.select(F.col(key).cast("long"), F.col("text").cast("string")).filter(F.col(key).isNotNull())
-    return rows.mapInArrow(run, f"{key} long, size int, pos long, hash long, slots array<long>")
+    return rows.mapInArrow(run, f"{key} long, size int, pos long, hash long, slots array<long>, loose boolean")
 
 
 def _lengths(items: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = np.diff(template(batch.column("text"))[3])
+            words = np.diff(template(batch.column("text"))[-1])
             yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(np.minimum(words, WINDOW).astype(np.int32))], names=["item_id", "size"])
 
     return items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "item_id long, size int")
@@ -135,13 +143,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     """``(doc_id, item_id, matched_windows, coverage, reparameterised)``: each benchmark item found in each document.
 
     A document holds an item when it has at least ``coverage`` of the item's
-    template windows with consistent slot values.  ``reparameterised`` tells that
-    some value differs from the item's.  Items of fewer than eight words are
-    compared as one window; those under five words, and null or blank texts,
-    match nothing.  Rows without an id are not compared.  Only ``doc_id`` and
+    windows, unchanged or with consistent new values.
+    Windows with few ordinary words must be unchanged; coverage is the larger of
+    the shares with and without them.  ``reparameterised`` tells that some value
+    differs from the item's.  Items of fewer than eight words are compared as one
+    window, those of one or two words only with whole sentences; null and blank
+    texts match nothing.  Rows without an id are not compared.  Only ``doc_id`` and
     ``text``, ``item_id`` and ``text`` are read.  Repeated rows count once.
     """
-    lengths = _lengths(benchmark).filter(f"item_id IS NOT NULL AND size >= {SHORTEST}").distinct()
+    lengths = _lengths(benchmark).filter("item_id IS NOT NULL AND size > 0").distinct()
     sizes = sorted(r.size_ for r in lengths.select(F.col("size").alias("size_")).distinct().collect())
     items = materialize(_scan(benchmark, "item_id", sizes).join(lengths, ["item_id", "size"]).distinct(), "benchmark")
     # At most 2 ** FILTER_BITS numbers, however large the benchmark.
@@ -158,17 +168,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     theirs = items.select("size", "hash", "item_id", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"))
     pairs = found.join(theirs, ["size", "hash"]).withColumn("shift", F.col("pos") - F.col("item_pos"))
     # One alignment of a document with an item has each window of the item at most once.
+    place = F.struct(F.col("item_pos").alias("at"), "loose")
     aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_pos").alias("places"),
+        F.collect_set(place).alias("places"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))))).alias("swaps"))
-    one_to_one = (F.size(F.array_distinct(F.transform("swaps", lambda s: s["a"]))) == F.size("swaps")) & (
-        F.size(F.array_distinct(F.transform("swaps", lambda s: s["b"]))) == F.size("swaps"))
-    aligned = aligned.filter(one_to_one).withColumn("changed", F.exists("swaps", lambda s: s["a"] != s["b"]))
-    held = aligned.select("doc_id", "item_id", "changed", F.explode("places").alias("place")).groupBy("doc_id", "item_id").agg(
-        F.count_distinct("place").alias("matched_windows"), F.max("changed").alias("reparameterised"))
-    totals = items.groupBy("item_id").agg(F.count_distinct("pos").alias("windows"))
-    held = held.join(totals, "item_id").withColumn("coverage", F.col("matched_windows") / F.col("windows"))
-    return held.filter(F.col("coverage") >= coverage).select("doc_id", "item_id", "matched_windows", "coverage", "reparameterised")
+    one_to_one = [F.size(F.array_distinct(F.transform("swaps", lambda s: s[side]))) == F.size("swaps") for side in "ab"]
+    aligned = aligned.filter(one_to_one[0] & one_to_one[1])
+    aligned = aligned.select(
+        "doc_id", "item_id", F.exists("swaps", lambda s: s["a"] != s["b"]).alias("changed"),
+        F.explode("places").alias("place"))
+    count = lambda at, loose: [F.count_distinct(at), F.count_distinct(F.when(loose, at))]
+    matched, loose_matched = count(F.col("place.at"), F.col("place.loose"))
+    windows_, loose_windows = count(F.col("pos"), F.col("loose"))
+    held = aligned.groupBy("doc_id", "item_id").agg(
+        matched.alias("matched_windows"), loose_matched.alias("loose_matched"), F.max("changed").alias("reparameterised"))
+    totals = items.groupBy("item_id").agg(windows_.alias("windows"), loose_windows.alias("loose_windows"))
+    shares = F.greatest(F.col("matched_windows") / F.col("windows"), F.when(F.col("loose_windows") > 0, F.col("loose_matched") / F.col("loose_windows")))
+    held = held.join(totals, "item_id").withColumn("coverage", shares).filter(F.col("coverage") >= coverage)
+    return held.select("doc_id", "item_id", "matched_windows", "coverage", "reparameterised")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -36,6 +36,22 @@ def test_changed_numbers_and_names_still_match(spark):
     assert decontamination.find_contamination(docs, items.filter("false")).count() == 0
 
 
+def contaminated(spark, item, texts):
+    """Which of ``texts`` hold ``item``."""
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return sorted(r.doc_id for r in decontamination.find_contamination(docs, items).collect())
+
+
+@pytest.mark.parametrize("item", ["What is 12 times 15?", "Add 3 and 5 and 9.", "Capital of France?", "Add 1 2 3 4 5 6 7 8 9 10 and 11"])
+def test_exact_copies_of_short_and_dense_items_are_found(spark, item):
+    assert contaminated(spark, item, [f"Now then {item} Good.", "What is 13 of 15? Add 3 and 5 and 8. The capital of Spain? 1 2 3", item]) == [0, 2]
+
+
+def test_items_of_two_words_match_whole_sentences(spark):
+    assert contaminated(spark, "Too short.", ["Well. Too short. Yes.", "it is too short. Yes", "Too short"]) == [0, 2]
+
+
 def luhn(digits):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
