@@ -3,7 +3,7 @@
 Texts are canonicalised to templates: numbers, names and units after a number
 become typed placeholders.  Windows of template words are joined by hash, so a
 question whose figures or names were replaced still meets its original.  Such a
-match counts only where the replaced values are consistent: one value stands for
+match counts only where most replaced values are consistent: one value becomes
 one other throughout.  Windows with too few ordinary words are joined by their
 plain words, so exact copies are found however many numbers they hold.
 """
@@ -27,6 +27,8 @@ from leaguelens.llm.storage import materialize
 WINDOW, LITERALS, SHORTEST = 8, 4, 3
 # Share of an item's windows that a document must hold.
 COVERAGE = 0.5
+# Share of replacements that must remain when every old value has one new value.
+CONSISTENT = 0.5
 # Slots of the filter that spares the shuffle of windows no benchmark has.
 FILTER_BITS = 22
 
@@ -170,13 +172,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     # One alignment of a document with an item has each window of the item at most once.
     place = F.struct(F.col("item_pos").alias("at"), "loose")
     aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set(place).alias("places"),
+        F.collect_set(F.when(F.col("item_slots") == F.col("slots"), place)).alias("same"), F.collect_set(place).alias("places"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))))).alias("swaps"))
-    one_to_one = [F.size(F.array_distinct(F.transform("swaps", lambda s: s[side]))) == F.size("swaps") for side in "ab"]
-    aligned = aligned.filter(one_to_one[0] & one_to_one[1])
+    olds = F.size(F.array_distinct(F.transform("swaps", lambda s: s["a"])))
+    aligned = aligned.withColumn("consistent", olds >= CONSISTENT * F.size("swaps"))
     aligned = aligned.select(
-        "doc_id", "item_id", F.exists("swaps", lambda s: s["a"] != s["b"]).alias("changed"),
-        F.explode("places").alias("place"))
+        "doc_id", "item_id", (F.col("consistent") & F.exists("swaps", lambda s: s["a"] != s["b"])).alias("changed"),
+        F.explode(F.when(F.col("consistent"), F.col("places")).otherwise(F.col("same"))).alias("place"))
     count = lambda at, loose: [F.count_distinct(at), F.count_distinct(F.when(loose, at))]
     matched, loose_matched = count(F.col("place.at"), F.col("place.loose"))
     windows_, loose_windows = count(F.col("pos"), F.col("loose"))

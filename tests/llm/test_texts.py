@@ -52,6 +52,13 @@ def test_items_of_two_words_match_whole_sentences(spark):
     assert contaminated(spark, "Too short.", ["Well. Too short. Yes.", "it is too short. Yes", "Too short"]) == [0, 2]
 
 
+def test_inconsistent_values_keep_other_windows(spark):
+    item = "If the girl has 3 apples and 3 pears how many pieces of fruit does she have in her basket"
+    two = item.replace("3 pears", "5 pears")
+    assert contaminated(spark, item, [item, two, item.replace("3", "4")]) == [0, 1, 2]
+    assert contaminated(spark, two, [two.replace("3", "4").replace("5", "4")]) == [0]
+
+
 def luhn(digits):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
