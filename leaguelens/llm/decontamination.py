@@ -4,8 +4,8 @@ Texts are canonicalised to templates: numbers, names and units after a number
 become typed placeholders.  Windows of template words are joined by hash, so a
 question whose figures or names were replaced still meets its original.  Such a
 match counts only where most replaced values are consistent: one value becomes
-one other throughout.  Windows with too few ordinary words are joined by their
-plain words, so exact copies are found however many numbers they hold.
+one other throughout.  Windows of the plain words in lower case are joined too,
+so exact copies are found in any case and however many numbers they hold.
 """
 
 from __future__ import annotations
@@ -84,8 +84,9 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def windows(words: tuple[np.ndarray, ...], size: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> dict[str, pa.Array]:
     """Windows of ``size`` words of a ``template``: row of the text, position, hash, slot values, and whether values may differ.
 
-    A window is a template if it has slots and enough ordinary words, and else
-    comes with its plain words and no slots.  Hashes not ``wanted`` are left out.
+    Every window comes with its plain words and no slots, and once more as a
+    template if it has slots and enough ordinary words.  Hashes not ``wanted``
+    are left out.
     """
     hashes, values, slot, opens, starts = words
     n = max(0, len(hashes) - size + 1)
@@ -100,7 +101,7 @@ def windows(words: tuple[np.ndarray, ...], size: int, wanted: Callable[[np.ndarr
     slots = slots[size:] - slots[:n] if n else slots[:0]
     loose = slots <= size - min(LITERALS, size)
     found, rolled = [], []
-    for seed, parts, chosen in ((size, values, inside & ~(loose & (slots > 0))), (size + WINDOW, hashes, inside & loose & (slots > 0))):
+    for seed, parts, chosen in ((size, values, inside), (size + WINDOW, hashes, inside & loose & (slots > 0))):
         hashed = np.full(n, seed, np.uint64)
         for k in range(size):
             hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + parts[k : k + n]

@@ -59,6 +59,12 @@ def test_inconsistent_values_keep_other_windows(spark):
     assert contaminated(spark, two, [two.replace("3", "4").replace("5", "4")]) == [0]
 
 
+def test_copies_in_other_case_are_found(spark):
+    item = "If Tom has 3 apples and Ann has 5 pears, how many pieces of fruit do they have together?"
+    assert contaminated(spark, item, [item.lower(), item.upper()]) == [0, 1]
+    assert contaminated(spark, "What colour is the sky on Mars?", ["and then What colour is the sky on Mars?"]) == [0]
+
+
 def luhn(digits):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
