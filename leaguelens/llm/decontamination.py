@@ -25,8 +25,8 @@ from leaguelens.llm.storage import materialize
 # Words of a window, how many of them are ordinary words at least where others may
 # differ, and the fewest words of an item that is looked for inside sentences.
 WINDOW, LITERALS, SHORTEST = 8, 4, 3
-# Share of an item's windows that a document must hold.
-COVERAGE = 0.5
+# Share of an item's windows that a document must hold, or else how many of its words in a row.
+COVERAGE, RUN = 0.5, 13
 # Share of replacements that must remain when every old value has one new value.
 CONSISTENT = 0.5
 # Slots of the filter that spares the shuffle of windows no benchmark has.
@@ -146,7 +146,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     """``(doc_id, item_id, matched_windows, coverage, reparameterised)``: each benchmark item found in each document.
 
     A document holds an item when it has at least ``coverage`` of the item's
-    windows, unchanged or with consistent new values.
+    windows, unchanged or with consistent new values, or 13 of its words in a row.
     Windows with few ordinary words must be unchanged; coverage is the larger of
     the shares with and without them.  ``reparameterised`` tells that some value
     differs from the item's.  Items of fewer than eight words are compared as one
@@ -176,18 +176,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
         F.collect_set(F.when(F.col("item_slots") == F.col("slots"), place)).alias("same"), F.collect_set(place).alias("places"),
         F.array_distinct(F.flatten(F.collect_list(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))))).alias("swaps"))
     olds = F.size(F.array_distinct(F.transform("swaps", lambda s: s["a"])))
-    aligned = aligned.withColumn("consistent", olds >= CONSISTENT * F.size("swaps"))
+    aligned = aligned.withColumn("consistent", olds >= CONSISTENT * F.size("swaps")).withColumn("same", F.array_sort("same"))
+    steps = RUN - WINDOW
+    in_a_row = F.exists(F.transform("same", lambda p, i: F.get("same", i + steps)["at"] - p["at"] == steps), lambda x: F.coalesce(x, F.lit(False)))
     aligned = aligned.select(
-        "doc_id", "item_id", (F.col("consistent") & F.exists("swaps", lambda s: s["a"] != s["b"])).alias("changed"),
+        "doc_id", "item_id", in_a_row.alias("in_a_row"), (F.col("consistent") & F.exists("swaps", lambda s: s["a"] != s["b"])).alias("changed"),
         F.explode(F.when(F.col("consistent"), F.col("places")).otherwise(F.col("same"))).alias("place"))
     count = lambda at, loose: [F.count_distinct(at), F.count_distinct(F.when(loose, at))]
     matched, loose_matched = count(F.col("place.at"), F.col("place.loose"))
     windows_, loose_windows = count(F.col("pos"), F.col("loose"))
     held = aligned.groupBy("doc_id", "item_id").agg(
-        matched.alias("matched_windows"), loose_matched.alias("loose_matched"), F.max("changed").alias("reparameterised"))
+        matched.alias("matched_windows"), loose_matched.alias("loose_matched"), F.max("changed").alias("reparameterised"), F.max("in_a_row").alias("in_a_row"))
     totals = items.groupBy("item_id").agg(windows_.alias("windows"), loose_windows.alias("loose_windows"))
     shares = F.greatest(F.col("matched_windows") / F.col("windows"), F.when(F.col("loose_windows") > 0, F.col("loose_matched") / F.col("loose_windows")))
-    held = held.join(totals, "item_id").withColumn("coverage", shares).filter(F.col("coverage") >= coverage)
+    held = held.join(totals, "item_id").withColumn("coverage", shares).filter((F.col("coverage") >= coverage) | F.col("in_a_row"))
     return held.select("doc_id", "item_id", "matched_windows", "coverage", "reparameterised")
 
 

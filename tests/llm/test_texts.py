@@ -65,6 +65,12 @@ def test_copies_in_other_case_are_found(spark):
     assert contaminated(spark, "What colour is the sky on Mars?", ["and then What colour is the sky on Mars?"]) == [0]
 
 
+def test_long_passages_of_an_item_are_found(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    parts = [words[9:41], words[9:22], words[9:21], words[9:15] + ["x"] + words[16:22]]
+    assert contaminated(spark, " ".join(words), [" ".join(["before", *part, "after"]) for part in parts]) == [0, 1]
+
+
 def luhn(digits):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
