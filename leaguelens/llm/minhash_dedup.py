@@ -203,11 +203,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return answer.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own_id``: the ``doc_id``, or another number where an earlier text has that id already."""
+    same = F.xxhash64(F.col("text").cast("string"))
+    shared = docs.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(same).alias("first_text"), F.max(same).alias("last_text"))
+    shared = materialize(shared.filter("first_text != last_text").drop("last_text"), "minhash")
+    # The upper quarter of all numbers, so ids that were given come first.
+    other = F.xxhash64("doc_id", same).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    docs = docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+    return docs.withColumn("own_id", F.when(F.col("first_text") != same, other).otherwise(F.col("doc_id").cast("long")))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicates`` does not keep, one row for each id kept.
+    """``docs`` without the documents that ``near_duplicates`` does not keep, and without repeated rows.
 
-    Rows without an id all stay.
+    Different texts with the same id are different documents.  Rows without an id all stay.
     """
-    kept = near_duplicates(docs, shingle_words, percent).filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.filter("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    owned = _own_ids(docs)
+    found = near_duplicates(owned.select(F.col("own_id").alias("doc_id"), "text"), shingle_words, percent)
+    kept = found.filter("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("own_id")).distinct()
+    named = owned.filter("doc_id IS NOT NULL").join(kept, "own_id", "left_semi").dropDuplicates(["own_id"])
     return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))

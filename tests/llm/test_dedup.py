@@ -54,6 +54,12 @@ def test_rows_without_id_stay_and_repeated_rows_go(spark):
     assert minhash_dedup.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_different_texts_with_one_id_are_compared_apart(spark):
+    rows = [(3, "a b c d e f"), (5, "a b c d e f"), (5, "u v w x y z"), (5, "u v w x y z"), (5, "k l m n o p"), (7, "k l m n o p")]
+    kept = minhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a b c d e f", "k l m n o p", "u v w x y z"]
+
+
 def test_vectors_link_by_label_and_cosine(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 16))
