@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leaguelens.llm import decontamination, embedding_dedup, minhash_dedup, piece_sampling, pseudonyms, quality, token_store, toxicity
+from leaguelens.llm import (
+    decontamination, embedding_dedup, minhash_dedup, passage_dedup, piece_sampling, pseudonyms, quality, resampling, token_store, toxicity,
+)
 from leaguelens.llm.storage import read_table
 from leaguelens.session import new_work_dir
 
@@ -64,3 +67,15 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     token_store.write_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), path)
     return token_store.read_documents(spark, path)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents that resembles the benchmark most, drawn by the words they use."""
+    return resampling.importance_ranks(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10, longest=1, min_words=20, buckets=10_000, seed=2024)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats in passages of 35 words, with a checksum of what is left."""
+    found = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), words=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
