@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.llm.shingles import mix
@@ -111,7 +111,7 @@ def _phrases(length: int, phrase: int):
                 starts = phrase_starts(words, length, phrase)
                 letters = words.letters()[starts[:, None] + np.arange(phrase)]
                 texts = np.ascontiguousarray(letters).view(f"<U{phrase}").reshape(-1).tolist()
-                yield pa.RecordBatch.from_arrays([part.column("shard").take(pa.array(words.owner[starts])), pa.array(texts, pa.string()), pa.array(np.ones(len(texts), np.int64))], names=["shard", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays([part.column("shard").take(pa.array(words.owner[starts])), pa.array(texts, pa.string())], names=["shard", "phrase"])
 
     return run
 
@@ -119,10 +119,11 @@ def _phrases(length: int, phrase: int):
 def _recurring(found: DataFrame, key: str) -> DataFrame:
     """``(shard, key)`` of the keys that occur more than once in all shards together.
 
-    A key has one row for each shard at most when it returns, however common it is.
+    ``found`` has one row for each shard and key, so even the commonest key meets
+    in one task with no more rows than there are shards.
     """
-    total = found.groupBy(key).agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards"))
-    return total.filter("n > 1").select(F.explode("shards").alias("shard"), key)
+    everywhere = found.withColumn("total", F.sum("n").over(Window.partitionBy(key)))
+    return everywhere.filter("total > 1").select("shard", key)
 
 
 def _located(words: Words, phrases: list[str], length: int) -> np.ndarray:
@@ -182,7 +183,8 @@ def remove_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     shards = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARACTERS + 1
     docs = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "doc_id", "text")
 
-    phrases = _recurring(docs.mapInArrow(_phrases(words, phrase), "shard long, phrase string, n long"), "phrase")
+    phrases = docs.mapInArrow(_phrases(words, phrase), "shard long, phrase string")
+    phrases = _recurring(phrases.groupBy("shard", "phrase").agg(F.count("*").alias("n")), "phrase")
     by_shard = lambda df: df.groupBy("shard")
     found = by_shard(docs).cogroup(by_shard(phrases)).applyInArrow(_candidates(words), "shard long, digest binary, n long")
     repeated = _recurring(found, "digest")
