@@ -90,16 +90,20 @@ def _over_runs(values: np.ndarray, length: int, choose: Callable) -> np.ndarray:
     return choose(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def phrase_starts(words: Words, length: int, phrase: int) -> np.ndarray:
-    """Where the phrases start that have the smallest hash in some run of ``length`` words."""
+def least_phrases(words: Words, length: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each phrase, and the least rank in each run of ``length`` words; 0 where no run fits."""
+    ranks = mix(run_hashes(words.hashes, phrase)) | np.uint64(1)
     fits = words.runs(length)
-    if not fits.any():
+    return ranks, np.where(fits, _over_runs(ranks, length - phrase + 1, np.minimum), np.uint64(0)) if len(fits) else np.empty(0, np.uint64)
+
+
+def phrase_starts(words: Words, length: int, phrase: int) -> np.ndarray:
+    """Where the phrases start that have the least rank in some run of ``length`` words."""
+    ranks, least = least_phrases(words, length, phrase)
+    if not least.any():
         return np.empty(0, np.int64)
-    reach = length - phrase + 1
-    order = mix(run_hashes(words.hashes, phrase)) | np.uint64(1)
-    least = np.where(fits, _over_runs(order, reach, np.minimum), np.uint64(0))
-    edge = np.zeros(reach - 1, np.uint64)
-    return np.flatnonzero(order == _over_runs(np.concatenate([edge, least, edge]), reach, np.maximum))
+    edge = np.zeros(length - phrase, np.uint64)
+    return np.flatnonzero(ranks == _over_runs(np.concatenate([edge, least, edge]), length - phrase + 1, np.maximum))
 
 
 def _phrases(length: int, phrase: int):
@@ -127,18 +131,19 @@ def _recurring(found: DataFrame, key: str) -> DataFrame:
 
 
 def _located(words: Words, phrases: list[str], length: int) -> np.ndarray:
-    """Where runs of ``length`` words start that hold one of ``phrases``."""
-    fits = words.runs(length)
-    if not phrases or not fits.any():
+    """Where runs of ``length`` words start whose phrase of least rank is one of ``phrases``."""
+    if not phrases or not words.runs(length).any():
         return np.empty(0, np.int64)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for phrase in phrases:
         automaton.add_word(phrase)
     automaton.make_automaton()
     ends = np.fromiter((end for end, _ in automaton.iter(words.letters().tobytes().decode("utf-32-le"))), np.int64)
-    first, last = np.maximum(ends - length + 1, 0), ends - len(phrases[0]) + 1
-    held = np.cumsum(np.bincount(first, minlength=len(words.owner) + 1) - np.bincount(last + 1, minlength=len(words.owner) + 1)) > 0
-    return np.flatnonzero(fits & held[: len(fits)])
+    size = len(phrases[0])
+    ranks, least = least_phrases(words, length, size)
+    found = np.full(len(ranks), np.iinfo(np.uint64).max)
+    found[ends - size + 1] = ranks[ends - size + 1]
+    return np.flatnonzero(_over_runs(found, length - size + 1, np.minimum) == least)
 
 
 def _candidates(length: int):
