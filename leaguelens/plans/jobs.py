@@ -48,6 +48,19 @@ def load_league_data(spark: SparkSession, folder: str, only: str | None = None)
     return L.load_league_data(store, t.division_payloads, t.standings_pages, t.game_archives, only)
 
 
+def compact_league_store(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keep polls and games by UTC month, so that later loads and queries open only the months they need.
+
+    The store at ``target``, a new folder by default, takes in the polls and games
+    of ``folder`` on the first run; later runs merge what was loaded into it since.
+    Returns what each month of either table holds.
+    """
+    configure(spark)
+    store = LeagueStore(spark, target or new_work_dir(spark, "compact"), seed=folder)
+    months = [store.compact(name).select(F.lit(name).alias("relation"), "month", "n_rows", "first_time", "last_time") for name in store.APPEND_ONLY]
+    return months[0].unionByName(months[1])
+
+
 BASE_RELATIONS = ("division", "division_stats", "games")
 DERIVED_RELATIONS = ("active_stats_rounded_time", "division_stats_overview", "division_games", "win_streaks")
 

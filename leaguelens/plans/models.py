@@ -281,7 +281,7 @@ def assign_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_archive_games(spark: SparkSession, folder: str) -> DataFrame:
-    return Ro.late_archive_games(decode_games(spark, folder))
+    return Ro.late_archive_games(decode_games(spark, folder), _tables(spark, folder).game_archives)
 
 
 def roster_case_conflicts(spark: SparkSession, folder: str) -> DataFrame:

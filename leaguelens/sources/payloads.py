@@ -33,12 +33,17 @@ def _parsed(body: Column, schema: T.StructType) -> Column:
     """The body's object; NULL unless the whole body is one JSON object.
 
     The parser stops after the first value, so the body is read as the only
-    element of a list, where anything after it is an error.
+    element of a list that a checksum of the body follows.  A body that closes the
+    list itself hides the checksum, as what it puts there cannot hold its own.
     """
-    wrapped = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"only":['), body, F.lit("]}")), wrapped, _PARSE_OPTIONS)
-    whole = lambda p: F.when(p[_CORRUPT].isNull() & (F.size(p["only"]) == 1), F.get(p["only"], 0))
-    return let(parsed, whole)
+    wrapped = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField("checksum", T.LongType()), T.StructField(_CORRUPT, T.StringType())])
+
+    def parse(text: Column) -> Column:
+        parsed = F.from_json(F.concat(F.lit('{"only":['), text, F.lit('],"checksum":'), F.xxhash64(text).cast("string"), F.lit("}")), wrapped, _PARSE_OPTIONS)
+        whole = lambda p: F.when(p[_CORRUPT].isNull() & (F.size(p["only"]) == 1) & (p["checksum"] == F.xxhash64(text)), F.get(p["only"], 0))
+        return let(parsed, whole)
+
+    return let(body, parse)
 
 
 def _is_json(parsed: Column) -> Column:

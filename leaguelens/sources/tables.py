@@ -12,6 +12,7 @@ everything appended since.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelens import schemas
+from leaguelens.sources.files import list_children, path_exists
+from leaguelens.sources.monthly import MonthlyTable
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -86,30 +89,6 @@ class LeagueTables:
         return self.read("game_archives")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path``; empty when it does not exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
 def first_games(candidates: DataFrame) -> DataFrame:
     """One row per game id: the earliest fetch, then the smallest name, then division."""
     fields = [c for c in candidates.columns if c != "id"]
@@ -121,12 +100,14 @@ class LeagueStore:
     """Writable league tables under ``root``, optionally on top of a read-only ``seed`` folder.
 
     Append-only tables (``division_stats``, ``games``) are the seed table plus
-    the batches appended to ``{root}/{name}.parquet``.  The division table is
+    what was loaded since, parted by UTC month.  ``compact`` takes the seed in
+    too and merges what was loaded, month by month.  The division table is
     replaced as a whole: each upsert writes ``{root}/division.versions/v{n}``
     and readers take the highest version, falling back to the seed.
     """
 
-    APPEND_ONLY = ("division_stats", "games")
+    # Append-only tables and the column that tells a row's month.
+    APPEND_ONLY = {"division_stats": "ts", "games": "end_time"}
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
@@ -143,51 +124,89 @@ class LeagueStore:
         names = list_children(self.spark, f"{self.root}/{name}.versions")
         return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
-    def _appended_path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
-
-    def read(self, name: str) -> DataFrame:
-        """Current content of table ``name``."""
-        schema = schemas.TABLES[name]
+    def monthly(self, name: str) -> MonthlyTable:
+        """What this store holds of an append-only table, parted by month."""
+        fields = schemas.TABLES[name].fields
         if name == "games":
-            return self.read_seed(name).unionByName(self.read_appended(name))
-        if name not in self.APPEND_ONLY:
-            versions = self._versions(name)
-            if versions:
-                return read_table(self.spark, f"{self.root}/{name}.versions/v{versions[-1]:06d}", name)
-        paths = [p for p in (self._seed_path(name),) if p]
-        appended = self._appended_path(name)
-        if path_exists(self.spark, appended):
-            paths.append(appended)
-        if not paths:
-            if name in self.APPEND_ONLY or name == "division":
-                return self.spark.createDataFrame([], schema)
+            fields = [*fields, T.StructField("fetched_at", T.TimestampNTZType())]
+        return MonthlyTable(self.spark, f"{self.root}/{name}", T.StructType(fields), self.APPEND_ONLY[name])
+
+    def read(self, name: str, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame:
+        """Current content of table ``name``; of an append-only one, on request only the months from ``first`` to ``last``."""
+        if name in self.APPEND_ONLY:
+            return self.read_seed(name, first, last).unionByName(self.read_appended(name, first, last))
+        versions = self._versions(name)
+        if versions:
+            return read_table(self.spark, f"{self.root}/{name}.versions/v{versions[-1]:06d}", name)
+        path = self._seed_path(name)
+        if path is None and name != "division":
             raise FileNotFoundError(f"table {name} is in neither the store nor its seed")
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.read_seed(name)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to an append-only table; the write is one job."""
+        """Append rows to an append-only table; they count once the whole write is done."""
         if name not in self.APPEND_ONLY:
             raise ValueError(f"{name} is not append-only")
-        fetched = ["fetched_at"] if name == "games" else []
-        df.select(*schemas.TABLES[name].fieldNames(), *fetched).write.mode("append").parquet(
-            self._appended_path(name)
-        )
+        self.monthly(name).write(df, "loaded")
 
-    def read_seed(self, name: str) -> DataFrame:
+    def read_seed(self, name: str, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame:
         """Table ``name`` as it was before this store; empty without a seed."""
+        schema = schemas.TABLES[name]
+        if name in self.APPEND_ONLY:
+            table = self.monthly(name)
+            taken_in = [p for p in table.between(first, last) if p.origin == "seed"]
+            if taken_in or any(p.origin == "seed" for p in table.pieces()):
+                return table.read(taken_in).select(*schema.fieldNames())
         path = self._seed_path(name)
-        return read_table(self.spark, path, name) if path else self.spark.createDataFrame([], schemas.TABLES[name])
-
-    def read_game_log(self) -> DataFrame:
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        rows = read_table(self.spark, path, name)
+        # Whole months, as above; the reader skips row groups outside them.
+        time = F.col(self.APPEND_ONLY[name]) if name in self.APPEND_ONLY else None
+        if first is not None:
+            rows = rows.filter(time.isNull() | (time >= F.lit(f"{first:%Y-%m}-01").cast("timestamp_ntz")))
+        if last is not None:
+            end = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+            rows = rows.filter(time.isNull() | (time < F.lit(f"{end:%Y-%m-%d}").cast("timestamp_ntz")))
+        return rows
+
+    def read_game_log(self, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame:
         """Every game row loaded into this store, with the fetch time of its archive.
 
         A better candidate for a stored game is appended, not written over it, and
         readers take the best row of each id.
         """
-        schema = T.StructType([*schemas.TABLES["games"].fields, T.StructField("fetched_at", T.TimestampNTZType())])
-        path = self._appended_path("games")
-        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
+        table = self.monthly("games")
+        return table.read(p for p in table.between(first, last) if p.origin == "loaded")
+
+    def read_appended(self, name: str, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame:
+        """Only the rows loaded into this store, without the seed rows.
+
+        Games of months that were loaded in one go, or merged, are read as they are.
+        """
+        table = self.monthly(name)
+        loaded = [p for p in table.between(first, last) if p.origin == "loaded"]
+        months = [p.month for p in loaded]
+        single = [p for p in loaded if name != "games" or months.count(p.month) == 1]
+        rows = table.read(single)
+        if len(single) < len(loaded):
+            rows = rows.unionByName(first_games(table.read(p for p in loaded if months.count(p.month) > 1)).select(*rows.columns))
+        return rows.select(*schemas.TABLES[name].fieldNames())
+
+    def compact(self, name: str) -> DataFrame:
+        """Keep an append-only table by month only, each month's loads merged; return what each month holds.
+
+        A month is written again only if it was loaded into more than once since.
+        ``month, n_rows, first_time, last_time``.
+        """
+        table = self.monthly(name)
+        if all(p.origin != "seed" for p in table.pieces()):
+            seed = self.read_seed(name)
+            missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name not in seed.columns]
+            table.write(seed.select("*", *missing), "seed")
+        table.fold("loaded", first_games if name == "games" else lambda rows: rows)
+        pieces = self.spark.createDataFrame([(p.month, p.n_rows, p.first_time, p.last_time) for p in table.pieces()], "month date, n bigint, first timestamp_ntz, last timestamp_ntz")
+        return pieces.groupBy("month").agg(F.sum("n").alias("n_rows"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Write a new version of a replaced table and return its number."""
@@ -198,9 +217,6 @@ class LeagueStore:
         )
         return n
 
-    def path(self, name: str) -> str:
-        return self._appended_path(name)
-
     # Bookkeeping tables that only the store's writers read.
     STATE_SCHEMAS = {
         "division_winners": (
@@ -231,15 +247,6 @@ class LeagueStore:
     def has_state_version(self, name: str, version: int) -> bool:
         return version in self._versions(name)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """Only the rows appended to ``name`` in this store, without the seed rows."""
-        if name == "games":
-            return first_games(self.read_game_log()).select(*schemas.TABLES[name].fieldNames())
-        p = self._appended_path(name)
-        if not path_exists(self.spark, p):
-            return self.spark.createDataFrame([], schemas.TABLES[name])
-        return read_table(self.spark, p, name)
-
     def quarantine(self, rejects: DataFrame) -> None:
         """Keep undecodable payload rows (``kind, url, fetched_at``) for inspection, each once however often it is loaded."""
         known = self.rejects().toDF("_kind", "_url", "_at")

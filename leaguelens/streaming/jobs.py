@@ -11,7 +11,8 @@ from leaguelens.operators import standings as S
 from leaguelens.plans import export as X
 from leaguelens.plans import load as L
 from leaguelens.sources import payloads as P
-from leaguelens.sources.tables import LeagueStore, is_file, read_table
+from leaguelens.sources.files import is_file
+from leaguelens.sources.tables import LeagueStore, read_table
 
 
 def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

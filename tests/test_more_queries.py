@@ -74,10 +74,10 @@ def test_assign_games(spark, folder):
 
 
 def test_late_archive_games(spark, folder):
-    first_of_url, first_of_game = {}, {}
+    first_of_url = dict(fetch(folder, "SELECT url, min(fetched_at) FROM game_archives GROUP BY url"))
+    first_of_game = {}
     for g in archived_games(folder):
         url, fetched = g[0], g[1]
-        first_of_url[url] = min(first_of_url.get(url, fetched), fetched)
         key = (url, g[3])
         if key not in first_of_game or fetched < first_of_game[key][0]:
             first_of_game[key] = (fetched, g[14])

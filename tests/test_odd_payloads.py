@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguelens.functions import html_unescape, int_valued
+from leaguelens.operators.roster import late_archive_games
 from leaguelens.plans import export as X
 from leaguelens.plans import jobs
 from leaguelens.plans import load as L
@@ -29,6 +30,29 @@ def test_only_whole_json_bodies_are_decoded(spark):
     assert sorted(r.url[-1] for r in P.division_rejects(landed).collect()) == ["1", "2", "3", "6"]
 
 
+@pytest.mark.parametrize("rest", ["]} <html>oops", ']}', '],"checksum":1}', '],"checksum":1} x', "]}]}"])
+def test_bodies_that_close_the_parsers_list_are_rejected(spark, rest):
+    standings = '{"divisionData":{"standings":[{"username":"ann","stats":{"trophyCount":"3","ranking":1}}]}}'
+    page = lambda data: f'<div id="leagues-division" data-json="{data.replace(chr(34), "&quot;")}"></div>'
+    games = '{"games":[{"uuid":"g","end_time":1772913599,"white":{"rating":1},"black":{"rating":2}}]}'
+    kinds = (
+        (P.decode_divisions, P.division_rejects, DIVISION, DIVISION + rest), (P.decode_standings, P.standings_rejects, page(standings), page(standings + rest)),
+        (P.decode_games, P.archive_rejects, games, games + rest))
+    for decode, rejects, good, bad in kinds:
+        landed = payloads(spark, good, bad)
+        assert [r.url[-1] for r in decode(landed).collect()] == ["0"]
+        assert [r.url[-1] for r in rejects(landed).collect()] == ["1"]
+
+
+def test_an_empty_first_delivery_makes_its_games_late(spark):
+    first, later = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    game = '{"games":[{"uuid":"g","end_time":1772913599,"white":{"rating":1},"black":{"rating":2}}]}'
+    rows = [(f"u{i}", at, body) for i, early in enumerate(('{"games":[]}', "{}", "<html>", None)) for at, body in ((first, early), (later, game), (later, game))]
+    archives = spark.createDataFrame([*rows, ("u9", later, game)], "url string, fetched_at timestamp_ntz, body string")
+    found = late_archive_games(P.decode_games(archives), archives).collect()
+    assert sorted((r.url, r.first_fetched, r.seen_at) for r in found) == [(f"u{i}", first, later) for i in range(4)]
+
+
 def test_elements_are_found_as_a_browser_finds_them(spark):
     landed = payloads(spark, PAGE, f"<!-- {PAGE} -->", PAGE.replace("id=", "ID="), f"<script>var x = '{PAGE}'</script>", "<p title='<!--'>" + PAGE)
     assert sorted(r.url[-1] for r in P.standings_rejects(landed).collect()) == ["1", "3"]
