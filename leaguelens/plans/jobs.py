@@ -17,6 +17,7 @@ from leaguelens.operators import repair as R
 from leaguelens.operators import standings as S
 from leaguelens.plans import export as X
 from leaguelens.plans import load as L
+from leaguelens.schemas import TABLES
 from leaguelens.session import checkpoint_root, configure, new_work_dir
 from leaguelens.sources.tables import LeagueStore, LeagueTables
 from leaguelens.streaming import jobs as SJ
@@ -70,14 +71,16 @@ def full_league_run(spark: SparkSession, folder: str, target: str | None = None,
 
     Everything is written under ``target``, a new folder by default, and a later
     run on the same ``target`` goes on from there.  ``only`` is as for
-    ``load_league_data``.  Returns each relation's rows and how many were added;
-    ``open_league_run`` gives the relations their names in another session.
+    ``load_league_data``.  Returns each relation's rows and how many were added.
+    Every session of the catalog finds the relations by name, and any CSV reader the
+    export at ``{target}/standings_extract``.
     """
     configure(spark)
     target = (target or new_work_dir(spark, "league")).rstrip("/")
     store, t = LeagueStore(spark, f"{target}/store", seed=folder), LeagueTables(spark, folder)
     before = {name: store.read(name).count() for name in BASE_RELATIONS}
     L.load_league_data(store, t.division_payloads, t.standings_pages, t.game_archives, only)
+    store.merge_loads("games")
     X.publish_next(*(store.read(name) for name in BASE_RELATIONS), t.opening, f"{target}/models")
     open_league_run(spark, folder, target)
     X.write_extract(X.standings_extract(spark.table("division_stats_overview")), f"{target}/standings_extract")
@@ -87,10 +90,15 @@ def full_league_run(spark: SparkSession, folder: str, target: str | None = None,
 
 
 def open_league_run(spark: SparkSession, folder: str, target: str) -> None:
-    """Make the relations of the last ``full_league_run`` on ``target`` queryable by name in this session."""
+    """Name the relations of the last ``full_league_run`` on ``target`` in this catalog.
+
+    The run does this itself; an application without a shared metastore calls it once.
+    """
     store = LeagueStore(spark, f"{target}/store", seed=folder)
     for name in BASE_RELATIONS:
-        store.read(name).createOrReplaceTempView(name)
+        columns = ", ".join(TABLES[name].fieldNames())
+        parts = [X.files_query(path, columns) + (f" WHERE {rows}" if rows else "") for path, rows in store.files(name)]
+        X.name_in_catalog(spark, name, " UNION ALL ".join(parts))
     X.open_published(spark, X.current_models_path(spark, f"{target}/models"))
 
 
@@ -156,11 +164,7 @@ def load_opening_seed(spark: SparkSession, folder: str) -> DataFrame:
         report = new_work_dir(spark, "seed") + "/repeated_codes.parquet"
         repeated.write.parquet(report)
         raise ValueError(f"opening codes appear more than once; all of them are listed in {report}")
-    path = new_work_dir(spark, "seed") + "/opening.parquet"
-    t.opening.select("code", "name").write.mode("errorifexists").parquet(path)
-    seed = spark.read.schema("code string, name string").parquet(path)
-    seed.createOrReplaceTempView("opening")
-    return seed
+    return X.publish({"opening": t.opening.select("code", "name")}, new_work_dir(spark, "seed"))["opening"]
 
 
 # Streams ---------------------------------------------------------------------

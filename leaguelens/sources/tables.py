@@ -193,6 +193,21 @@ class LeagueStore:
             rows = rows.unionByName(first_games(table.read(p for p in loaded if months.count(p.month) > 1)).select(*rows.columns))
         return rows.select(*schemas.TABLES[name].fieldNames())
 
+    def merge_loads(self, name: str) -> None:
+        """Write each month that several loads added to as one piece, with one row for each game."""
+        self.monthly(name).fold("loaded", first_games if name == "games" else lambda rows: rows)
+
+    def files(self, name: str) -> list[tuple[str, str | None]]:
+        """Folders that hold table ``name`` now, each with an SQL condition on its rows; for games, after ``merge_loads``."""
+        seed = self._seed_path(name)
+        if name not in self.APPEND_ONLY:
+            versions = self._versions(name)
+            return [(f"{self.root}/{name}.versions/v{versions[-1]:06d}" if versions else seed, None)]
+        table = self.monthly(name)
+        taken_in = any(p.origin == "seed" for p in table.pieces())
+        found = [] if taken_in or seed is None else [(seed, None)]
+        return found + [(table.root, c) for c in [table.condition()] if c]
+
     def compact(self, name: str) -> DataFrame:
         """Keep an append-only table by month only, each month's loads merged; return what each month holds.
 
@@ -204,7 +219,7 @@ class LeagueStore:
             seed = self.read_seed(name)
             missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name not in seed.columns]
             table.write(seed.select("*", *missing), "seed")
-        table.fold("loaded", first_games if name == "games" else lambda rows: rows)
+        self.merge_loads(name)
         pieces = self.spark.createDataFrame([(p.month, p.n_rows, p.first_time, p.last_time) for p in table.pieces()], "month date, n bigint, first timestamp_ntz, last timestamp_ntz")
         return pieces.groupBy("month").agg(F.sum("n").alias("n_rows"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))
 

@@ -98,7 +98,9 @@ def test_second_league_run_adds_nothing(spark, data_root):
         assert r.n_rows == first[name].n_rows
         assert r.n_added == (0 if name in jobs.BASE_RELATIONS else None)
     other = spark.newSession()
-    jobs.open_league_run(other, folder, target)
-    assert other.table("win_streaks").count() == first["win_streaks"].n_rows
+    for name, r in first.items():
+        assert other.table(name).count() == r.n_rows
     assert other.table("quality_report").count() == 66
+    export = other.read.option("header", True).option("multiLine", True).csv(f"{target}/standings_extract")
+    assert export.count() == first["division_stats_overview"].n_rows
     assert X.read_extract(spark, f"{target}/standings_extract").count() == first["division_stats_overview"].n_rows
