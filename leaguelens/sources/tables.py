@@ -239,6 +239,7 @@ class LeagueStore:
             "end_time timestamp_ntz, is_active boolean, fetched_at timestamp_ntz, body string"
         ),
         "next_id": "next_id bigint",
+        "overview_progress": "division string, first_poll timestamp_ntz, last_poll timestamp_ntz, through bigint",
         "poll_counts": (
             "division string, window_start timestamp_ntz, n_pages bigint, n_decoded bigint, n_entries bigint"
         ),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaguelens import schemas
-from leaguelens.operators import standings as S
 from leaguelens.plans import export as X
 from leaguelens.plans import load as L
+from leaguelens.plans.live_overview import refresh_overview
 from leaguelens.sources import payloads as P
 from leaguelens.sources.files import is_file
 from leaguelens.sources.tables import LeagueStore, read_table
@@ -75,14 +75,12 @@ def stream_extract(
 ) -> StreamingQuery:
     """Load pages as they land and replace the dashboard extract after every batch.
 
-    The overview needs two days of history per player and re-flags the latest
-    poll on every batch, so it is recomputed from the stored polls rather than
-    kept as streaming state.
+    The store keeps the overview, and each batch computes only what its polls
+    change, also when pages come late or again.
     """
     def handle(batch: DataFrame, _epoch: int) -> None:
         L.load_standings(store, batch)
-        overview = S.rank_filter(S.overview_from_polls(store.read("division_stats"), store.read("division")))
-        X.write_extract(X.standings_extract(overview), extract_path)
+        X.write_extract(X.standings_extract(refresh_overview(store)), extract_path)
 
     return _start(payload_stream(spark, pages_path, max_files_per_trigger), handle, checkpoint, once, interval)
 
