@@ -239,6 +239,8 @@ class LeagueStore:
             "end_time timestamp_ntz, is_active boolean, fetched_at timestamp_ntz, body string"
         ),
         "next_id": "next_id bigint",
+        "requested_players": "id string, username string, fetched_at timestamp_ntz",
+        "response_files": "file string",
         "overview_progress": "division string, first_poll timestamp_ntz, last_poll timestamp_ntz, through bigint",
         "poll_counts": (
             "division string, window_start timestamp_ntz, n_pages bigint, n_decoded bigint, n_entries bigint"

@@ -12,7 +12,7 @@ from leaguelens.plans import load as L
 from leaguelens.plans.live_overview import refresh_overview
 from leaguelens.sources import payloads as P
 from leaguelens.sources.files import is_file
-from leaguelens.sources.tables import LeagueStore, read_table
+from leaguelens.sources.tables import LeagueStore
 
 
 def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,11 +49,11 @@ def stream_games(
 ) -> StreamingQuery:
     """Insert games from landed and re-delivered archives.
 
-    Divisions, search responses (for the rosters) and stored games are read
-    again for every batch, so payloads that landed since the last batch count.
+    Divisions and stored games are read again for every batch, and search
+    responses that landed since the last one are added to the stored rosters.
     """
     def handle(batch: DataFrame, _epoch: int) -> None:
-        L.load_games(store, batch, read_table(spark, division_payloads_path, "division_payloads"))
+        L.load_games_of(store, batch, L.requested_players(store, division_payloads_path))
 
     return _start(payload_stream(spark, archives_path, max_files_per_trigger), handle, checkpoint, once, interval)
 
