@@ -31,11 +31,12 @@ def unescape(text: Column) -> Column:
 
 
 def _escape_role(role: Column) -> Column:
-    return F.regexp_replace(escape(role), r"\|(\\*)>", r"|\\$1>")
+    # Behind the opening mark, a role's first character could end it as well.
+    return F.regexp_replace(escape(role), r"(^|\|)(\\*)>", r"$1\\$2>")
 
 
 def _unescape_role(role: Column) -> Column:
-    return unescape(F.regexp_replace(role, r"\|\\(\\*)>", "|$1>"))
+    return unescape(F.regexp_replace(role, r"(^|\|)\\(\\*)>", "$1$2>"))
 
 
 def fold_events(events: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from leaguelens.llm.shingles import mix
 # Characters of text in one shard, about.
 SHARD_CHARACTERS = 8_000_000
 SLICE_DOCUMENTS = 2_000
+# Among ten million million different runs, two have the same digest once in a thousand corpora.
+DIGEST_BYTES = 12
 _STEP = 0x9E3779B97F4A7C15
 _OTHER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -60,9 +62,11 @@ class Words:
         return self.owner[: max(0, len(self.owner) - length + 1)] == self.owner[length - 1 :]
 
     def digests(self, at: np.ndarray, length: int) -> pa.Array:
-        """128 bits for each run of ``length`` words from the positions ``at`` on."""
-        both = [mix(run_hashes(h, length)[at]) for h in (self.hashes, mix(self.hashes ^ _OTHER))]
-        return pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.arange(0, 16 * len(at) + 1, 16, dtype=np.int32)), pa.py_buffer(np.column_stack(both).tobytes())])
+        """``DIGEST_BYTES`` for each run of ``length`` words from the positions ``at`` on."""
+        both = np.column_stack([mix(run_hashes(h, length)[at]) for h in (self.hashes, mix(self.hashes ^ _OTHER))])
+        cut = np.ascontiguousarray(both.view(np.uint8).reshape(-1, 16)[:, :DIGEST_BYTES])
+        ends = np.arange(0, DIGEST_BYTES * len(at) + 1, DIGEST_BYTES, dtype=np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(cut)])
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

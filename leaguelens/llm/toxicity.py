@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from leaguelens.llm.quality import held_out
 from leaguelens.llm.storage import materialize
 
-# Labelled documents that the lexicon and the scale are learned from, at most, and terms kept, at most.
-TRAINING_DOCUMENTS, MAX_TERMS = 20_000, 5_000
+# Labelled documents that the lexicon and the scale are learned from, at most; they bound the lexicon, too.
+TRAINING_DOCUMENTS = 20_000
 # A term needs so many toxic documents and such log odds; a word beginning so many letters.
 MIN_DOCUMENTS, MIN_LOG_ODDS, MIN_LETTERS = 4, 3.0, 4
 
@@ -115,7 +115,7 @@ def fit_scale(density: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple
 
 
 def _learn(sample: DataFrame) -> dict[str, float]:
-    """Terms and weights from ``(text, toxic)`` rows, at most ``MAX_TERMS``."""
+    """Terms and weights from ``(text, toxic)`` rows."""
     sizes = {bool(t): n for t, n in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return {}
@@ -134,7 +134,7 @@ def _learn(sample: DataFrame) -> dict[str, float]:
     terms = counted.select(F.explode(starts).alias("term"), "bad", "good").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     odds = F.log((F.col("bad") + 0.1) / F.lit(sizes[True])) - F.log((F.col("good") + 1.0) / F.lit(sizes[False]))
     terms = terms.filter(F.col("bad") >= MIN_DOCUMENTS).select("term", odds.alias("weight"), "bad").filter(F.col("weight") >= MIN_LOG_ODDS)
-    return {t: w for t, w, _ in terms.orderBy(F.desc("bad"), "term").limit(MAX_TERMS).collect()}
+    return {t: w for t, w, _ in terms.orderBy("term").collect()}
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Lexicon:

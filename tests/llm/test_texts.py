@@ -219,3 +219,11 @@ def test_folding_sees_through_look_alikes():
 
 def test_text_statistics_of_nothing():
     assert np.isfinite(quality.text_statistics(pa.array([None, "", " ", "a"]))).all()
+
+
+def test_roles_that_look_like_marks_read_back(spark):
+    # Made-up roles that hold parts of the marks around them.
+    roles = [">x", "\\>x", "|>", "a|>b", "|\\>", "<|>", ">", "\\", "", "user"]
+    rows = spark.createDataFrame([(i, 0, r, ">text") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(rows).select("conv_id", chat.read_back(F.col("formatted")).alias("turns")).collect()
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in found} == {i: [(r, ">text")] for i, r in enumerate(roles)}
