@@ -56,7 +56,9 @@ def chunked_previous(
     """
     w = Window.partitionBy(*keys, chunk).orderBy(*order)
     df = df.withColumns({"_prev_local": F.lag(value).over(w), "_pos": F.row_number().over(w)})
-    lasts = df.groupBy(*keys, chunk).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    # The greatest value is also the last one where it leads the order, and Spark can hash-aggregate it.
+    last = F.max(value) if value == order[0] else F.max_by(value, F.struct(*order))
+    lasts = df.groupBy(*keys, chunk).agg(last.alias("_last"))
     prior = Window.partitionBy(*keys).orderBy(chunk)
     lasts = lasts.select(*keys, chunk, F.lag("_last").over(prior).alias("_prev_chunk"))
     df = null_safe_join(df, lasts, keys + [chunk])
