@@ -9,16 +9,20 @@ have no fixed format, become keyed tags.  Everything is a column expression.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
 SECRET_NAME = r"(?i:(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3})"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
+# What prose after a colon and a blank does not hold: a digit, a mark of code or a capital inside a word.
+NOT_PROSE = r"(?=\S*?(?:[\d_@#$%^&*+=~|\\<>{}]|[a-z][A-Z]|!\w))"
 # A quoted value ends at its closing quote, another one at white space, less the
 # brackets, quotes and stops that close the text around it.
 SECRET = (
-    rf"(?<![A-Za-z]){SECRET_NAME}(?:\"(?:[^\"\\]|\\[\s\S]){{6,}}+(?=\")|'(?:[^'\\]|\\[\s\S]){{6,}}+(?=')|[\"']?[^\s\"']\S{{5,}}?(?=[\"')\]}}>.,;]{{0,4}}+(?:\s|$)))"
+    rf"(?<![A-Za-z]){SECRET_NAME}(?:\"(?:[^\"\\]|\\[\s\S]){{6,}}+(?=\")|'(?:[^'\\]|\\[\s\S]){{6,}}+(?=')|(?:(?<!:\s{{1,3}})|(?=[\"'])|{NOT_PROSE})[\"']?[^\s\"']\S{{5,}}?(?=[\"')\]}}>.,;]{{0,4}}+(?:\s|$)))"
     rf"|(?<![A-Za-z0-9]){ACCESS_KEY}")
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = (
@@ -40,13 +44,13 @@ ROUNDS = 8
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
 
 
-def _keyed(key: str, kind: str, *parts: Column) -> Column:
+def _keyed(key: str | Column, kind: str, *parts: Column) -> Column:
     """A hexadecimal digest of ``parts`` that only the holder of ``key`` can compute."""
-    inner = F.sha2(F.concat_ws("|", F.lit(f"{key}|{kind}"), *[p.cast("string") for p in parts]), 256)
-    return F.sha2(F.concat(F.lit(f"{key}|"), inner), 256)
+    inner = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), *[p.cast("string") for p in parts]), 256)
+    return F.sha2(F.concat(F.lit(key), F.lit("|"), inner), 256)
 
 
-def permute(key: str, kind: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
+def permute(key: str | Column, kind: str, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
     """``(l, r)``: the pair permuted among all pairs with ``l < left_size`` and ``r < right_size``."""
 
     def step(state: Column, i: Column) -> Column:
@@ -61,7 +65,7 @@ def permute(key: str, kind: str, left: Column, right: Column, left_size: Column,
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step)
 
 
-def permute_digits(key: str, kind: str, digits: Column) -> Column:
+def permute_digits(key: str | Column, kind: str, digits: Column) -> Column:
     """A string of 2 to 36 digits permuted among all strings of its length."""
     size = F.length(digits)
     half = F.floor(size / 2).cast("int")
@@ -97,7 +101,7 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
-def _card(key: str, card: Column) -> Column:
+def _card(key: str | Column, card: Column) -> Column:
     digits = _digits(card)
     body = permute_digits(key, "card", F.substr(digits, F.lit(1), F.length(digits) - 1))
     whole = F.transform(F.array(body), lambda b: F.concat(b, F.pmod(-_check_sum(b, 1), F.lit(10)).cast("string")))[0]
@@ -128,20 +132,20 @@ def card_numbers(text: Column) -> Column:
     return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.array_distinct(found)).otherwise(F.array().cast("array<string>"))
 
 
-def _phone(key: str, phone: Column) -> Column:
+def _phone(key: str | Column, phone: Column) -> Column:
     country = F.regexp_extract(phone, r"^\+\d{1,3}(?=[ .(-])", 0)
     local = F.substr(phone, F.length(country) + 1)
     return F.concat(country, F.transform(F.array(permute_digits(key, "phone", _digits(local))), lambda d: _refill(local, d))[0])
 
 
-def _ip(key: str, ip: Column) -> Column:
+def _ip(key: str | Column, ip: Column) -> Column:
     part = lambda n: F.split(ip, r"\.")[n].cast("long")
     pair = permute(key, "ip", part(0) * 256 + part(1), part(2) * 256 + part(3), F.lit(65536), F.lit(65536))
     octets = lambda v: [F.shiftright(v, 8).cast("string"), v.bitwiseAND(F.lit(255)).cast("string")]
     return F.transform(F.array(pair), lambda p: F.concat_ws(".", *octets(p["l"]), *octets(p["r"])))[0]
 
 
-def _date(key: str, date: Column) -> Column:
+def _date(key: str | Column, date: Column) -> Column:
     a, b = DAY_FACTORS
     first = F.lit(FIRST_DAY).cast("date")
 
@@ -166,7 +170,7 @@ def _date(key: str, date: Column) -> Column:
         .when(padded, rewritten("dd/MM/yyyy", month_first)).otherwise(rewritten("d/M/yyyy", month_first)))
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: str | Column) -> Column:
     """What stands for one match of ``ANY`` or one card number; dates out of range are left as they are."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     tag = lambda kind, value: F.concat(F.lit(f"<{kind}-"), F.substring(_keyed(key, kind, value), 1, 12), F.lit(">"))
@@ -186,15 +190,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     All rows and columns stay.  Null and empty texts stay as they are.  The same
     ``key`` gives the same pseudonyms in every run; keep it secret, as it links
-    pseudonyms to the values they stand for.
+    pseudonyms to the values they stand for.  It is read from a one-row table, so
+    query plans and event logs do not show it.  A password or token that follows a
+    colon and a blank without quotes counts only if it has a digit, a mark or a
+    capital inside: a plain word there may be ordinary prose.  Other columns may
+    have any name; a table without rows gives none.
     """
+    held, hidden = f"key_{uuid.uuid4().hex}", docs.sparkSession.sql("SELECT k FROM VALUES (:k) AS t(k)", {"k": key})
     text = F.col("text").cast("string")
 
     def replaced(pattern: Column) -> Column:
         between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-        return F.array_join(F.zip_with(between, found, lambda b, f: F.concat(b, F.when(f.isNull(), "").otherwise(pseudonym(f, key)))), "")
+        return F.array_join(F.zip_with(between, found, lambda b, f: F.concat(b, F.when(f.isNull(), "").otherwise(pseudonym(f, F.col(held))))), "")
 
     # Only right card numbers are in the pattern, so wrong ones hide nothing that follows them.
     pattern = F.transform(F.array(card_numbers(text)), lambda c: F.when(F.size(c) > 0, F.concat(_any_of(c), F.lit(f"|{ANY}"))).otherwise(ANY))
     new = F.transform(pattern, lambda p: F.when(text.rlike(ANY) | (p != ANY), replaced(p)).otherwise(text))[0]
-    return docs.withColumn("text", F.when(text.rlike("[0-9@=:]"), new).otherwise(text))
+    return docs.withColumn(held, hidden.scalar()).withColumn("text", F.when(text.rlike("[0-9@=:]"), new).otherwise(text)).drop(held)

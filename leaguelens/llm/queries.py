@@ -13,8 +13,8 @@ from leaguelens.llm import (
 from leaguelens.llm.storage import read_table
 from leaguelens.session import new_work_dir
 
-# Names the key for pseudonyms in a session's settings.  The default only suits trials.
-PSEUDONYM_KEY = "spark.leaguelens.pseudonymKey"
+# Names the key for pseudonyms in a session's settings.  Spark hides settings with "secret" in their names.
+PSEUDONYM_KEY = "spark.leaguelens.pseudonymSecret"
 
 
 def tokenizer_file(name: str) -> str:
@@ -23,8 +23,11 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms."""
-    return spark.conf.get(PSEUDONYM_KEY, "trial-key")
+    """The session's key for pseudonyms; only local sessions, which are for trials, may go without."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {PSEUDONYM_KEY} to a key of your own")
+    return key or "trial-key"
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,6 +115,24 @@ def test_secrets_are_replaced_whole(spark):
     assert len({re.search(tag, new[i])[0] for i in (3, 5, 6)}) == 1
 
 
+def test_prose_about_secrets_stays(spark):
+    # Made-up sentences, then made-up secrets.
+    prose = ["The secret: nothing beats patience.", "Password: required for login", "Our secret: Well-known recipes, kept for years", "Token: (optional) string"]
+    assert replaced(spark, prose) == prose
+    secrets = ["password: hunter2222", "secret: aBcdefgh", "token: ab!cdefg", "password:required", "password = letmein"]
+    assert all("<secret-" in t for t in replaced(spark, secrets))
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    docs = spark.createDataFrame([(1, "mail ann@x.example", "kept")], "doc_id long, text string, `a.key` string")
+    new = pseudonyms.replace_personal_data(docs, "made-up-key")
+    new.explain(True)
+    new.explain("formatted")
+    assert "made-up-key" not in capsys.readouterr().out
+    assert new.columns == docs.columns and new.first()["a.key"] == "kept"
+    assert pseudonyms.replace_personal_data(docs.filter("false"), "k").count() == 0
+
+
 def test_phone_numbers_and_dates_of_many_countries(spark):
     # Made-up numbers and dates.
     phones = ["+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+49 (0)30/1234567", "+1 212 555 0100"]
