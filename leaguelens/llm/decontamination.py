@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.llm.shingles import mix
-from leaguelens.llm.storage import materialize
+from leaguelens.llm.storage import materialize, without
 
 # Words of a window, how many of them are ordinary words at least where others may
 # differ, and the fewest words of an item that is looked for inside sentences.
@@ -195,5 +195,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    hit = find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, find_contamination(docs, benchmark))

@@ -32,8 +32,10 @@ SKETCH_AGREES = 17
 GROUP_SHINGLES = 1_500_000
 # Id buckets that tell tasks which texts are compared, at most 8 MB of numbers.
 ID_BUCKETS = 1 << 21
+# Copies of one set that one task joins, and the buckets that tell which sets have more.
+COPIES, COPY_BUCKETS = 1000, 1 << 18
 
-_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, second array<long>, sketch binary"
+_SIGNATURE = "own_id long, doc_id long, n_shingles long, set_a long, set_b long, first array<long>, second array<long>, sketch binary"
 
 
 def signature(texts: pa.Array, shingle_words: int) -> dict[str, pa.Array]:
@@ -68,10 +70,10 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                columns = {"doc_id": part.column("doc_id")} | signature(part.column("text"), shingle_words)
+                columns = {c: part.column(c) for c in ("own_id", "doc_id")} | signature(part.column("text"), shingle_words)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _SIGNATURE)
+    return docs.select("own_id", "doc_id", "text").mapInArrow(run, _SIGNATURE)
 
 
 def _chained(distinct: DataFrame) -> DataFrame:
@@ -152,30 +154,46 @@ def _compare(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return texts.groupBy("part", "p", "q").applyInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own_id``: the ``doc_id``, or another number where a different text has that id already."""
+    same = F.xxhash64("text")
+    shared = docs.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(same).alias("first_text"), F.max(same).alias("last_text"))
+    shared = materialize(shared.filter("first_text != last_text").drop("last_text"), "minhash")
+    # The upper quarter of all numbers, so ids that were given come first.
+    other = F.xxhash64("doc_id", same).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    docs = docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+    return docs.withColumn("own_id", F.when(F.col("first_text") != same, other).otherwise(F.col("doc_id"))).drop("shared_id", "first_text")
 
-    Documents are linked when their sets of distinct ``shingle_words``-word
-    shingles have a Jaccard similarity of at least ``percent`` hundredths;
-    ``component_id`` is the smallest id reachable over links, and ``kept`` marks
-    the document that carries it.  Only columns ``doc_id`` and ``text`` are
-    read.  Null and blank texts have empty sets and link with nothing; rows
-    without an id get a null component and are kept; rows that repeat an id get
-    the same answer each.  Equal sets are merged before any comparison, so exact
-    copies cost one row.
+
+def _merge_copies(filled: DataFrame) -> DataFrame:
+    """``(own_id, first_id)``: the smallest id with the same set, for every id.
+
+    Sets with many copies are joined in slices, so no task gets all copies of one.
     """
-    spark = docs.sparkSession
+    classes = materialize(filled.groupBy("set_a", "set_b").agg(F.min("own_id").alias("first_id"), F.count("*").alias("n")), "minhash")
+    bucket = F.pmod("set_a", F.lit(COPY_BUCKETS)).cast("int")
+    # One row for each bucket at most, however many sets there are.
+    large = classes.filter(F.col("n") > COPIES).groupBy(bucket.alias("bucket")).agg(F.ceil(F.max("n") / COPIES).alias("slices"))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(large), bucket == F.col("bucket"), "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+
+    rows = sliced(filled.select("own_id", "set_a", "set_b")).withColumn("slice", F.pmod(F.xxhash64("own_id"), "slices"))
+    heads = sliced(classes).withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))
+    return rows.join(heads.select("set_a", "set_b", "slice", "first_id"), ["set_a", "set_b", "slice"]).select("own_id", "first_id").distinct()
+
+
+def _components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(own_id, doc_id, n_shingles, component)`` for each row of ``docs``; ``component`` is the smallest ``own_id`` reachable."""
     signed = materialize(_signatures(docs, shingle_words), "minhash")
-    filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    members = filled.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"])
-    members = materialize(members.select("doc_id", "first_id").distinct(), "minhash")
-    heads = members.filter("doc_id = first_id").select("doc_id").distinct()
-    distinct = filled.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    filled = signed.filter("n_shingles > 0 AND own_id IS NOT NULL")
+    members = materialize(_merge_copies(filled), "minhash")
+    heads = members.filter("own_id = first_id").select("own_id")
+    distinct = filled.join(heads, "own_id", "left_semi").dropDuplicates(["own_id"]).drop("doc_id").withColumnRenamed("own_id", "doc_id")
 
     near = connected_components(_chained(distinct))
     near = near.unionByName(near.select(F.col("component").alias("id"), "component")).distinct()
-    near = near.join(filled.select(F.col("doc_id").alias("id"), "n_shingles").dropDuplicates(["id"]), "id")
+    near = near.join(distinct.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     near = materialize(near, "minhash")
     weights = near.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     weights = weights.withColumn("blocks", F.ceil(F.col("weight") / F.lit(GROUP_SHINGLES / 2)))
@@ -191,36 +209,45 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # buckets goes to every task, and only texts in those buckets are sent on.
     bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int")
     needed = near.select(bucket(F.col("id")).alias("bucket")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("own_id").alias("doc_id"), "text")
     texts = texts.join(F.broadcast(needed), bucket(F.col("doc_id")) == F.col("bucket"), "left_semi")
     texts = texts.join(small.unionByName(large), F.col("doc_id") == F.col("id")).drop("id")
     linked = connected_components(_compare(texts, shingle_words, percent))
 
     found = members.join(linked, F.col("first_id") == F.col("id"), "left")
-    found = found.select("doc_id", F.coalesce("component", "first_id").alias("component_id"))
-    answer = signed.select("doc_id", "n_shingles").join(found, "doc_id", "left")
-    answer = answer.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return answer.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    found = found.select("own_id", F.coalesce("component", "first_id").alias("component"))
+    answer = signed.select("own_id", "doc_id", "n_shingles").join(found, "own_id", "left")
+    return answer.withColumn("component", F.coalesce("component", "own_id"))
 
 
-def _own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``own_id``: the ``doc_id``, or another number where an earlier text has that id already."""
-    same = F.xxhash64(F.col("text").cast("string"))
-    shared = docs.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id")).agg(F.min(same).alias("first_text"), F.max(same).alias("last_text"))
-    shared = materialize(shared.filter("first_text != last_text").drop("last_text"), "minhash")
-    # The upper quarter of all numbers, so ids that were given come first.
-    other = F.xxhash64("doc_id", same).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    docs = docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
-    return docs.withColumn("own_id", F.when(F.col("first_text") != same, other).otherwise(F.col("doc_id").cast("long")))
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
+
+    Documents are linked when their sets of distinct ``shingle_words``-word
+    shingles have a Jaccard similarity of at least ``percent`` hundredths;
+    ``component_id`` is the smallest id reachable over links, and ``kept`` marks
+    the document that carries it.  Only columns ``doc_id`` and ``text`` are
+    read.  Null and blank texts have empty sets and link with nothing; rows
+    without an id get a null component and are kept.  Repeated rows get the same
+    answer each; different texts with one id are compared apart.  Equal sets are
+    merged before any comparison, so exact copies cost one row.
+    """
+    owned = _own_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    answer = _components(owned, shingle_words, percent)
+    # A text that shares its id may have the smallest one of its component.
+    shared = answer.filter("own_id != doc_id").groupBy(F.col("component").alias("of")).agg(F.min("doc_id").alias("least"))
+    answer = answer.join(shared, F.col("component") == F.col("of"), "left").select("doc_id", "n_shingles", F.least("component", "least").alias("component_id"))
+    return answer.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that ``near_duplicates`` does not keep, and without repeated rows.
 
-    Different texts with the same id are different documents.  Rows without an id all stay.
+    Different texts with the same id are different documents.  Rows without an id
+    all stay, as do all columns, whatever their names.
     """
-    owned = _own_ids(docs)
-    found = near_duplicates(owned.select(F.col("own_id").alias("doc_id"), "text"), shingle_words, percent)
-    kept = found.filter("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("own_id")).distinct()
-    named = owned.filter("doc_id IS NOT NULL").join(kept, "own_id", "left_semi").dropDuplicates(["own_id"])
-    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    whole = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct("*").alias("row"))
+    owned = _own_ids(whole)
+    kept = _components(owned.drop("row"), shingle_words, percent).filter("own_id = component").select("own_id").distinct()
+    named = owned.join(kept, "own_id", "left_semi").dropDuplicates(["own_id"])
+    return named.select("row.*").unionByName(docs.filter("doc_id IS NULL"))

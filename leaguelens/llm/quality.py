@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.llm.shingles import word_hashes
-from leaguelens.llm.storage import materialize
+from leaguelens.llm.storage import materialize, without
 
 # Bytes counted together; all others are letters without case or parts of them.
 BYTE_CLASSES = [
@@ -155,5 +155,4 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
 
     Rows without an id have no identity to reject and stay.
     """
-    rejected = score_quality(docs, labels, threshold).filter("predicted = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, score_quality(docs, labels, threshold).filter("predicted = 0 AND doc_id IS NOT NULL"))

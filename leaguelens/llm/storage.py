@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguelens.session import new_work_dir
 
@@ -12,6 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``ids``; other columns may have any name."""
+    ids = ids.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leaguelens.llm import embedding_dedup, minhash_dedup
+from leaguelens.llm import decontamination, embedding_dedup, minhash_dedup, quality
 from leaguelens.llm.components import connected_components
 
 
@@ -60,6 +60,31 @@ def test_different_texts_with_one_id_are_compared_apart(spark):
     assert sorted(r.text for r in kept) == ["a b c d e f", "k l m n o p", "u v w x y z"]
 
 
+def test_one_row_each_when_ids_repeat(spark):
+    # Id 5 has three texts; its second one equals that of id 7, its third has no copy.
+    rows = [(3, "a b c d e f"), (5, "a b c d e f"), (5, "k l m n o p"), (5, "u v w x y z"), (7, "k l m n o p"), (8, None)]
+    found = minhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(3, 3, True), (5, 3, False), (5, 5, True), (5, 5, True), (7, 5, False), (8, 8, True)]
+
+
+def test_many_copies_are_joined_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "COPIES", 10)
+    docs = spark.range(300).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'one text that many copy', concat('no copy of text ', id)) AS text")
+    found = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(docs).collect()}
+    assert found == {i: 0 if i % 3 == 0 else i for i in range(300)}
+
+
+def test_filters_keep_columns_of_any_name(spark):
+    names = ["own_id", "first_text", "a.b", "row", "dropped_id", "component"]
+    rows = [(i, f"one{i} two{i} three{i} four{i} five{i} six{i}", *names) for i in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, rows[1][1])], "item_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for kept, left in ((minhash_dedup.drop_near_duplicates(docs), [0, 1, 2]), (decontamination.drop_contaminated(docs, items), [0, 2])):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[i] for i in left]
+    assert quality.drop_low_quality(docs, labels).columns == docs.columns
+
+
 def test_vectors_link_by_label_and_cosine(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 16))
