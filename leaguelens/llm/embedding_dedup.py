@@ -21,9 +21,9 @@ from leaguelens.llm.storage import materialize
 
 # Rows the centres are trained on, at most; vectors for each cell, on average; cells, at most.
 TRAINING_ROWS, CELL_ROWS, MAX_CELLS = 16_384, 400, 1024
-# A vector visits cells whose centre is at most this much less similar than its home's.
-# Vectors at cosine 0.93 differ by about 0.37 / sqrt(dimensions) towards any centre.
-VISIT_MARGIN = 0.18
+# Linked vectors differ towards a centre by about sin(link angle) / sqrt(dimensions).  A vector
+# visits cells whose centre is at most this many times as much less similar than its home's.
+VISIT_SPREADS = 4
 # Rows of either side of one block.
 BLOCK_ROWS = 2048
 
@@ -35,6 +35,8 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    # Scaled by a power of two first, which is exact, so no square is too large or small.
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -59,7 +61,21 @@ def _train(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return spherical_kmeans(unit_rows(sample.column("embedding")), cells)
 
 
-def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+def cells_of(near: np.ndarray, dimensions: int, threshold: float, exact: bool) -> np.ndarray:
+    """Which cells each vector belongs to, from its cosines with all centres.
+
+    Of two linked vectors, let the first be no farther from its home's centre than
+    the second from its own.  The first one's centre is then at most one link angle
+    farther from the second than the second's own, so visiting all cells within
+    that angle (``exact``) loses no link.
+    """
+    if exact:
+        angle = np.arccos(np.clip(near, -1, 1))
+        return angle <= angle.min(axis=1, keepdims=True) + np.arccos(threshold) + 1e-7
+    return near >= near.max(axis=1, keepdims=True) - VISIT_SPREADS * np.sqrt((1 - threshold**2) / dimensions)
+
+
+def _assign(vectors: DataFrame, centres: np.ndarray, threshold: float, exact: bool) -> DataFrame:
     """One row for each vector and cell it belongs to; ``visits`` is the bit set of its cells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +85,7 @@ def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
                 x = unit_rows(part.column("embedding"))
                 near = x @ centres.T
                 home = near.argmax(axis=1)
-                visits = near >= near.max(axis=1, keepdims=True) - VISIT_MARGIN
+                visits = cells_of(near, x.shape[1], threshold, exact)
                 row, cell = np.nonzero(visits)
                 of = pa.array(row)
                 bits = np.packbits(visits, axis=1)
@@ -122,13 +138,14 @@ def _root(leader: np.ndarray, x: int) -> int:
     return int(x)
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.93, exact: bool = False) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors``.
 
     Two vectors with the same label, not null, and the same length are linked
     when their cosine reaches ``threshold``, in double precision.
     ``component_id`` is the smallest id reachable over links and ``kept`` marks
-    the vector that carries it.  Only columns ``vec_id``, ``embedding`` and
+    the vector that carries it.  A rare link across cell borders can be missed;
+    with ``exact`` none is, at the cost of comparing many more vectors.  Only columns ``vec_id``, ``embedding`` and
     ``label`` are read.  Vectors that are null, empty, all zero or hold a null or
     non-finite component, and rows without an id, link with nothing and are
     kept; rows that repeat an id get the same answer each.  Vectors with equal
@@ -146,7 +163,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     parts = []
     for (dimensions,) in usable.select(F.size("embedding")).distinct().collect():
         own = distinct.filter(F.size("embedding") == dimensions)
-        parts.append(_links(own, _train(usable, dimensions), threshold).withColumn("dimensions", F.lit(dimensions)))
+        parts.append(_links(own, _train(usable, dimensions), threshold, exact).withColumn("dimensions", F.lit(dimensions)))
     answer = rows.select("vec_id")
     if not parts:
         return answer.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -166,9 +183,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     return answer.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
-def _links(distinct: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
+def _links(distinct: DataFrame, centres: np.ndarray, threshold: float, exact: bool) -> DataFrame:
     """Link counts and connecting links of all cells, each cut into blocks of bounded size."""
-    placed = materialize(_assign(distinct, centres), "vectors")
+    placed = materialize(_assign(distinct, centres, threshold, exact), "vectors")
     at_home = F.col("cell") == F.col("home")
     sizes = placed.groupBy("label", "cell").agg(F.count_if(at_home).alias("homes"), F.count("*").alias("all"))
     sizes = sizes.select("label", "cell", F.ceil(F.col("homes") / BLOCK_ROWS).alias("n_hosts"), F.ceil(F.col("all") / BLOCK_ROWS).alias("n_guests"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from leaguelens.llm import decontamination, embedding_dedup, minhash_dedup, quality
 from leaguelens.llm.components import connected_components
@@ -105,3 +106,16 @@ def test_vectors_link_by_label_and_cosine(spark):
     # The search may miss a rare link across cell borders, but makes up none.
     right = sum(r.n_links == degree[r.vec_id] and r.component_id == expected[r.vec_id] for r in found)
     assert all(r.n_links <= degree[r.vec_id] for r in found) and right >= 0.99 * len(expected) and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("dimensions, exact", [(8, True), (8, False), (64, False)])
+def test_links_across_cells_are_found(spark, dimensions, exact):
+    rng = np.random.default_rng(dimensions)
+    vectors = np.repeat(rng.normal(size=(400, dimensions)), 8, axis=0) + rng.normal(size=(3200, dimensions)) * 0.25
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    # Lengths whose squares are out of range change no cosine.
+    rows = [(i, [float(x) for x in v * 10.0 ** (-200, 0, 200)[i % 3]], 1) for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), exact=exact).collect()
+    links = np.array([r.n_links for r in sorted(found)])
+    assert (links <= expected).all() and links.sum() >= (1 if exact else 0.999) * expected.sum() > 0
