@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leaguelens.llm import chat, decontamination, piece_sampling, pseudonyms, quality, token_counts, token_store, toxicity
 
 DOCS = "doc_id long, text string"
@@ -133,6 +134,16 @@ def test_plans_do_not_show_the_key(spark, capsys):
     assert pseudonyms.replace_personal_data(docs.filter("false"), "k").count() == 0
 
 
+def test_pipeline_hides_personal_data_on_a_cluster_without_a_key(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "mail ann@x.example"), (2, "to ann@x.example")], DOCS)
+    local = corpus_pipeline.hide_personal_data(spark, docs, "").collect()
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://main:7077")
+    new = [corpus_pipeline.hide_personal_data(spark, docs, "").sort("doc_id").collect() for _ in range(2)]
+    tag = new[0][0].text.removeprefix("mail ")
+    assert new[0] == new[1] and new[0][1].text == f"to {tag}" and re.fullmatch("<email-[0-9a-f]{12}>", tag)
+    assert tag not in local[0].text
+
+
 def test_phone_numbers_and_dates_of_many_countries(spark):
     # Made-up numbers and dates.
     phones = ["+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+49 (0)30/1234567", "+1 212 555 0100"]
