@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from leaguelens.llm import chat, decontamination, piece_sampling, pseudonyms, quality, token_counts, token_store, toxicity
+from leaguelens.llm import chat, decontamination, piece_sampling, pseudonyms, quality, queries, token_counts, token_store, toxicity
 
 DOCS = "doc_id long, text string"
 ODD = ["", None, " ", "  a  b ", "x▁y ▁ z", "日本語 テスト\n\n\ttab", "a" * 3000, "\U0001F600 ok", "<s> </s>", 'Say "Hi" don\'t. ÉTÉ, œuvre; été?!']
@@ -144,6 +144,21 @@ def test_pipeline_hides_personal_data_on_a_cluster_without_a_key(spark, monkeypa
     assert tag not in local[0].text
 
 
+def test_documents_get_pseudonyms_on_a_cluster_with_and_without_a_key(spark, monkeypatch, tmp_path):
+    spark.createDataFrame([(1, "mail ann@x.example"), (2, None), (3, "no data")], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://main:7077")
+    found = lambda: [r.text for r in queries.pseudonymised_documents(spark, str(tmp_path)).sort("doc_id").collect()]
+    own = found()
+    assert own[0].startswith("mail <email-") and own[1:] == [None, "no data"]
+    spark.conf.set(queries.PSEUDONYM_KEY, "made-up-key")
+    try:
+        given = found()
+    finally:
+        spark.conf.unset(queries.PSEUDONYM_KEY)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert given == [r.text for r in pseudonyms.replace_personal_data(docs, "made-up-key").sort("doc_id").collect()] != own
+
+
 def test_phone_numbers_and_dates_of_many_countries(spark):
     # Made-up numbers and dates.
     phones = ["+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+49 (0)30/1234567", "+1 212 555 0100"]
