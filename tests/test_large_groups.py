@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from table_rows import rows
 
+from leaguelens.operators import standings
 from leaguelens.operators.ranking import numbered
 from leaguelens.operators.roster import assign_games, with_week_numbers
 from leaguelens.plans import jobs, load
@@ -28,6 +29,29 @@ def test_one_group_is_numbered_by_several_tasks(spark):
         assert [r.place for r in mine] == list(range(1, len(mine) + 1)) and len(mine) in (100, 19_900)
 
 
+def test_latest_polls_of_one_division_are_found_by_several_tasks(spark):
+    start = dt.datetime(2026, 3, 1)
+    divisions = spark.createDataFrame([("big", True), ("over", False)], "id string, is_active boolean")
+    polls = spark.range(6_000).select(
+        "id", F.timestamp_add("MINUTE", F.col("id") % 3_000, F.lit(start)).cast("timestamp_ntz").alias("ts"), F.lit("big").alias("division"),
+        F.concat(F.lit("p"), F.floor(F.col("id") / 3_000)).alias("username"), F.col("id").cast("int").alias("trophy"), F.lit(1).alias("ranking"))
+    polls = polls.unionByName(polls.limit(5).withColumn("division", F.lit("over"))).unionByName(polls.limit(5).withColumn("ts", F.lit(None).cast("timestamp_ntz")))
+    every = standings.active_snapshots(polls, divisions)
+    age = F.timestamp_diff("MINUTE", F.col("ts"), F.lit(every.agg(F.max("ts")).first()[0]))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        at_times = standings.latest_snapshots(polls, divisions, minutes_before=(0, *range(60, 90)))
+        last_day = standings.recent_snapshots(polls, divisions, minutes=24 * 60)
+        for found, expected in ((at_times, (age == 0) | age.between(60, 89)), (last_day, age <= 24 * 60)):
+            assert found.select(F.spark_partition_id()).distinct().count() > 1
+            assert rows(found.collect()) == rows(every.filter(expected).collect())
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+
+
 def test_games_meet_only_the_weeks_around_them(spark):
     start = dt.datetime(2026, 1, 3, 20)
     weeks = [(str(k), start + dt.timedelta(days=7 * k), start + dt.timedelta(days=7 * k + 7, seconds=-1)) for k in range(30)]
