@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 from table_rows import rows
 
+from leaguelens import schemas
 from leaguelens.operators import standings
+from leaguelens.operators.games import player_games, win_streaks
 from leaguelens.operators.ranking import numbered
 from leaguelens.operators.roster import assign_games, with_week_numbers
-from leaguelens.plans import jobs, load
+from leaguelens.plans import export, jobs, load
 from leaguelens.session import new_work_dir
 from leaguelens.sources.tables import LeagueStore, LeagueTables
 
@@ -85,3 +88,43 @@ def test_streamed_games_equal_a_load_and_read_each_response_once(spark, data_roo
     assert opened and all("/2/" in f for f in opened)
     every = read(tables.division_payloads).groupBy("id", "username").agg(F.max("fetched_at"))
     assert rows(found.collect()) == rows(every.collect())
+
+
+def test_published_overview_and_streaks_start_from_what_is_written(spark):
+    time = lambda minutes: dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minutes)
+    divisions = spark.createDataFrame([("d", "gold", "made up", ["Ann"], True, time(0), time(9_000))], schemas.TABLES["division"])
+    stats = spark.createDataFrame([(n, time(5 * (n // 2)), "d", "AB"[n % 2], n // 4, 1 + n % 2) for n in range(80)], schemas.TABLES["division_stats"])
+    game = lambda n: dict(
+        id=f"g{n}", username="Ann", division="d", white_username="Ann", white_rating=900, white_result="win", black_username="Bob",
+        black_rating=910, black_result="resigned", url="", time_control="60", time_class="bullet", rules="chess", end_time=time(n), opening=None, opening_code="A00")
+    games = spark.createDataFrame([game(n) for n in range(6)], schemas.TABLES["games"])
+    opening = spark.createDataFrame([("A00", "Made-up opening")], schemas.TABLES["opening"])
+    folder = new_work_dir(spark, "test-published")
+    export.refresh_league_models(divisions, stats, games, opening, folder)
+    expected = {
+        "division_stats_overview": standings.rank_filter(standings.overview_from_polls(stats, divisions)),
+        "win_streaks": win_streaks(player_games(games, opening), divisions),
+    }
+    for name, df in expected.items():
+        assert rows(spark.table(name).select(*df.columns).collect()) == rows(df.collect()) != []
+    collapsed, collapse = [], standings.latest_in_minute
+    try:
+        standings.latest_in_minute = lambda *args: collapsed.append(1) or collapse(*args)
+        export.refresh_league_models(divisions, stats, games, opening, new_work_dir(spark, "test-published"))
+    finally:
+        standings.latest_in_minute = collapse
+    assert len(collapsed) == 1
+
+
+def test_parsed_archives_keep_openings_but_no_moves(spark):
+    # A made-up game, then archives that cannot be decoded or hold nothing.
+    side = {"username": "Ann", "rating": 900, "result": "win"}
+    pgn = '[ECO "C50"]\n[ECOUrl "https://x.test/openings/Italian-Game"]\n\n1. e4 e5'
+    game = {"uuid": "g1", "url": "u", "pgn": pgn, "time_control": "60", "end_time": 1_772_500_000, "time_class": "bullet", "rules": "chess", "white": side, "black": side}
+    bodies = [json.dumps({"games": [game, game | {"uuid": "g2", "pgn": None}]}), json.dumps({"games": [None]}), "{", '{"games": []}', "{}", None]
+    archives = spark.createDataFrame([(f"https://x.test/player/ann/games/2026/0{i}", dt.datetime(2026, 3, 3), b) for i, b in enumerate(bodies)], schemas.PAYLOAD)
+    parsed = load.P.parsed_archives(archives)
+    assert "pgn" not in parsed.schema.simpleString()
+    for read in (load.P.decode_games, load.P.archive_rejects):
+        assert rows(read(archives, parsed).collect()) == rows(read(archives).collect()) != []
+    assert {(r.id, r.opening_code, r.opening) for r in load.P.decode_games(archives, parsed).collect()} == {("g1", "C50", "Italian Game"), ("g2", None, None)}
