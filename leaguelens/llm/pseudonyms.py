@@ -14,7 +14,10 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
+# Parts of a host name are read one character at a time: Java's matcher calls itself for every
+# repeat of a group that varies in length, and a long row of parts would exhaust the stack.
+HOST_PART = r"[A-Za-z0-9-]{1,63}+\."
+EMAIL = rf"(?<![\w.%+-])[\w.%+-]{{1,64}}@(?={HOST_PART})(?:(?!\.(?!{HOST_PART}))[A-Za-z0-9.-])+\.[A-Za-z]{{2,24}}"
 SECRET_NAME = r"(?i:(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3})"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
 # What prose after a colon and a blank does not hold: a digit, a mark of code or a capital inside a word.

@@ -116,6 +116,14 @@ def test_secrets_are_replaced_whole(spark):
     assert len({re.search(tag, new[i])[0] for i in (3, 5, 6)}) == 1
 
 
+def test_mail_addresses_with_thousands_of_parts_are_replaced(spark):
+    # Made-up addresses.
+    parts = "b." * 20_000
+    new = replaced(spark, [f"to a@{parts}example now", f"to a@{parts}1 now", "to a@b.c1.example.2 now"])
+    tag = "<email-[0-9a-f]{12}>"
+    assert re.fullmatch(f"to {tag} now", new[0]) and new[1] == f"to a@{parts}1 now" and re.fullmatch(rf"to {tag}\.2 now", new[2])
+
+
 def test_prose_about_secrets_stays(spark):
     # Made-up sentences, then made-up secrets.
     prose = ["The secret: nothing beats patience.", "Password: required for login", "Our secret: Well-known recipes, kept for years", "Token: (optional) string"]
