@@ -12,6 +12,7 @@ writers commit them and any executor can read them again.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -122,9 +123,13 @@ class WaveletMatrix:
 
 # Byte-level vocabularies write a byte that is no visible Latin-1 character as one
 # from U+0100 on, in order.
-_BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
 # Words of letters up to U+024F whose lower case is one letter for each.
-_LATIN = "^[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+$"
+_LETTERS = "^[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+"
+_LATIN = f"{_LETTERS}$"
+# Ids of so many words are kept for later batches, besides those of one batch.
+_KNOWN_WORDS = 400_000
 
 
 def _in_order(flat: np.ndarray, size: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -149,35 +154,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, list[int]] = {}
 
-    def _unit(self, text: str, latin: bool) -> list[int]:
-        """Ids of a word or a part of one, kept for later batches."""
-        if latin:
-            # Latin letters are one piece to the tokenizer whose bytes are certain, so
-            # the merges can be asked for directly.
-            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.known[text] = ids
-        return ids
+    def _learn(self, texts: list[str], latin: list[bool]) -> None:
+        """Keep the ids of words or parts of words."""
+        # Latin letters are one piece to the tokenizer whose bytes are certain, so the
+        # merges can be asked for directly.
+        words = [text for text, direct in zip(texts, latin) if direct]
+        letters = _BYTE_LETTERS[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        merge = self.tokenizer.model.tokenize
+        for text, spelling in zip(words, letters.split(chr(_BYTE_LETTERS[10]))):
+            self.known[text] = [t.id for t in merge(spelling)]
+        for text, direct in zip(texts, latin):
+            if not direct:
+                self.known[text] = self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``words`` in a row, and how many each has.
 
-        Latin words are lower-cased and parted from full stops and commas after
-        them, so their spellings share one entry; other words stay whole.
+        Latin words are lower-cased and parted from the ASCII marks after them, so
+        their spellings share one entry; other words stay whole.
         """
-        core = pc.ascii_rtrim(words, ".,")
+        core = pc.ascii_rtrim(words, string.punctuation)
         latin = pc.match_substring_regex(core, _LATIN)
-        tails = pc.if_else(latin, pc.replace_substring_regex(words, r"^.*?([.,]*)$", r"\1"), "").dictionary_encode()
+        tails = pc.if_else(latin, pc.replace_substring_regex(words, _LETTERS, ""), "").dictionary_encode()
         cores = pc.if_else(latin, pc.utf8_lower(core), words).dictionary_encode()
         units = pa.concat_arrays([cores.dictionary, tails.dictionary])
-        texts = units.to_pylist()
-        spelled = list(map(self.known.get, texts))
-        direct = pc.match_substring_regex(units, _LATIN).to_pylist()
-        for i, ids in enumerate(spelled):
-            if ids is None:
-                spelled[i] = self._unit(texts[i], direct[i])
+        texts = units.to_numpy(zero_copy_only=False).tolist()
+        new = [i for i, text in enumerate(texts) if text not in self.known]
+        self._learn([texts[i] for i in new], pc.match_substring_regex(units.take(pa.array(new, pa.int64())), _LATIN).to_pylist())
+        spelled = [self.known[text] for text in texts]
+        if len(self.known) > _KNOWN_WORDS:
+            # The words of this batch are the likeliest to come again.
+            self.known = dict(zip(texts, spelled))
         size = np.fromiter(map(len, spelled), np.int64, len(spelled))
         flat = np.fromiter(chain.from_iterable(spelled), np.uint32, int(size.sum()))
         order = np.column_stack([np.asarray(cores.indices), np.asarray(tails.indices) + len(cores.dictionary)]).reshape(-1)
@@ -187,8 +194,6 @@ class WordEncoder:
         """Ids of all texts in a row, each closed by ``end_id``, and where each starts (one more than texts)."""
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        if len(self.known) > 400_000:
-            self.known.clear()
         flat, size = self._spell(coded.dictionary)
         flat, size = np.append(flat, np.uint32(end_id)), np.append(size, 1)
         offsets = np.asarray(words.offsets).astype(np.int64) - words.offsets[0].as_py()

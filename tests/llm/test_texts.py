@@ -223,6 +223,20 @@ def test_stored_tokens_equal_direct_encoding(spark, tmp_path):
         start += len(ids)
 
 
+def test_words_with_marks_share_an_entry_and_keep_their_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    encoder, direct = token_store.WordEncoder(path), Tokenizer.from_file(path)
+    monkeypatch.setattr(token_store, "_KNOWN_WORDS", 6)
+    texts = ["Été### été,%%% ÉTÉ!! été", "dogs' it's 'a' <|endoftext|> abc<|endoftext|> e.g., w_w a\\ a` [x]", "", "Été### été"]
+    for text in texts:
+        ids, starts = encoder.encode(pa.array([text, None]), 1)
+        assert ids.tolist() == [*direct.encode(text, add_special_tokens=False).ids, 1, 1] and starts.tolist() == [0, len(ids) - 1, len(ids)]
+        if text.startswith("Été"):
+            assert {word for word in encoder.known if "t" in word.lower() and "é" in word.lower()} == {"été"}
+
+
 @pytest.mark.parametrize("size, kinds", [(0, 3), (1, 1), (3000, 1), (5000, 700)])
 def test_wavelet_matrix_answers_without_decoding(size, kinds):
     ids = np.random.default_rng(size).integers(0, kinds, size).astype(np.uint32) * 7
